@@ -1,0 +1,96 @@
+"""Blocked scoring of two vector tables against each other, keeping each left id's best k.
+
+Left and right ids are hashed into blocks of bounded size. Each (left block, right block) pair
+is one task input, built with equi-joins on the block keys; pairs that must not be scored
+(for example items a user already rated) are grouped by the same block keys and travel with
+it. A task scores its two matrices with NumPy, masks the excluded pairs and keeps each row's
+best ``k``; a window per left id merges the per-block lists.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loomrec.operators.similarity import BROADCAST_BYTES, _best_per_row, rank_candidates
+
+# Block tasks run in Python workers; ship this module's code with them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _pack(vectors: DataFrame, n_blocks: int, prefix: str) -> DataFrame:
+    members = F.array_sort(F.collect_list(F.struct(F.col("id"), F.col("v"))))
+    return (
+        vectors.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int"))
+        .groupBy("block")
+        .agg(members.alias("m"))
+        .select(
+            F.col("block").alias(f"{prefix}_block"),
+            F.transform("m", lambda x: x["id"]).alias(f"{prefix}_ids"),
+            F.flatten(F.transform("m", lambda x: x["v"])).alias(f"{prefix}_flat"),
+        )
+    )
+
+
+def _task(dimension: int, k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                a_ids = np.asarray(row.a_ids, dtype=np.int64)
+                b_ids = np.asarray(row.b_ids, dtype=np.int64)
+                a = np.asarray(row.a_flat, dtype=np.float64).reshape(len(a_ids), dimension)
+                b = np.asarray(row.b_flat, dtype=np.float64).reshape(len(b_ids), dimension)
+                scores = a @ b.T
+                if row.ex_a is not None and len(row.ex_a):
+                    pa = np.searchsorted(a_ids, np.asarray(row.ex_a, dtype=np.int64))
+                    pb = np.searchsorted(b_ids, np.asarray(row.ex_b, dtype=np.int64))
+                    scores[pa, pb] = -np.inf
+                out = _best_per_row(a_ids, b_ids, scores, k)
+                yield out.rename(columns={"similarity": "score"})
+
+    return run
+
+
+def masked_top_k(
+    left: DataFrame, right: DataFrame, excluded: DataFrame, dimension: int, k: int, block_rows: int
+) -> DataFrame:
+    """Per left id, the ``k`` right ids with the highest dot product, skipping ``excluded`` pairs.
+
+    ``left`` and ``right`` hold ``id int, v array<double>``; ``excluded`` holds distinct
+    ``a, b`` id pairs (left id, right id). Returns ``a, rank, b, score``.
+    """
+    spark = left.sparkSession
+    n_a, n_b = left.count(), right.count()
+    ba, bb = max(1, math.ceil(n_a / block_rows)), max(1, math.ceil(n_b / block_rows))
+    lp, rp = _pack(left, ba, "a"), _pack(right, bb, "b")
+    if n_a * (dimension + 1) * 8 <= BROADCAST_BYTES:
+        lp = F.broadcast(lp)
+    if n_b * (dimension + 1) * 8 <= BROADCAST_BYTES:
+        rp = F.broadcast(rp)
+    ex = (
+        excluded.select(
+            F.pmod(F.xxhash64("a"), F.lit(ba)).cast("int").alias("a_block"),
+            F.pmod(F.xxhash64("b"), F.lit(bb)).cast("int").alias("b_block"),
+            F.struct("a", "b").alias("p"),
+        )
+        .groupBy("a_block", "b_block")
+        .agg(F.collect_list("p").alias("ps"))
+        .select(
+            "a_block", "b_block",
+            F.transform("ps", lambda x: x["a"]).alias("ex_a"),
+            F.transform("ps", lambda x: x["b"]).alias("ex_b"),
+        )
+    )
+    grid = spark.range(ba * bb, numPartitions=max(1, min(ba * bb, 4096))).select(
+        (F.col("id") / bb).cast("int").alias("a_block"), (F.col("id") % bb).cast("int").alias("b_block")
+    )
+    tasks = grid.join(lp, "a_block").join(rp, "b_block").join(ex, ["a_block", "b_block"], "left")
+    candidates = tasks.mapInPandas(_task(dimension, k), "a int, b int, score double")
+    return rank_candidates(candidates, k, score="score").select("a", "rank", "b", "score")

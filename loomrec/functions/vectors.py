@@ -7,15 +7,20 @@ interpreted higher-order array functions.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _balanced_sum(terms: list[Column]) -> Column:
+    """Sum as a balanced tree, which keeps generated code shallow."""
+    while len(terms) > 1:
+        terms = [terms[i] + terms[i + 1] if i + 1 < len(terms) else terms[i] for i in range(0, len(terms), 2)]
+    return terms[0]
+
+
 def dot(a: Column, b: Column, dimension: int) -> Column:
     """a·b for two vectors of length ``dimension``."""
-    return reduce(lambda acc, k: acc + a[k] * b[k], range(1, dimension), a[0] * b[0])
+    return _balanced_sum([a[k] * b[k] for k in range(dimension)])
 
 
 def norm(a: Column, dimension: int) -> Column:
@@ -23,10 +28,12 @@ def norm(a: Column, dimension: int) -> Column:
     return F.sqrt(dot(a, a, dimension))
 
 
-def unit(a: Column, dimension: int) -> Column:
-    """The vector scaled to length 1, or null for a zero vector (whose cosine is undefined)."""
-    length = norm(a, dimension)
-    return F.when(length > 0, F.array(*[a[k] / length for k in range(dimension)]))
+def unit(a: Column, length: Column) -> Column:
+    """The vector divided by its precomputed ``length``, or null for a zero vector.
+
+    The length is a column of its own so that it is evaluated once per row.
+    """
+    return F.when(length > 0, F.transform(a, lambda x: x / length))
 
 
 def scaled_sums(vec: Column, weight: Column, dimension: int, prefix: str) -> list[Column]:

@@ -23,7 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomrec.functions.vectors import unit
+from loomrec.functions.vectors import norm, unit
 
 # Block tasks run in Python workers; ship this module's code with them so that executors
 # need no installed copy of the package.
@@ -39,7 +39,8 @@ EMIT_ROWS = 1 << 20
 
 def unit_vectors(current: DataFrame, id_col: str, dimension: int) -> DataFrame:
     """``id, unit`` for every id; ``unit`` is null for a zero vector."""
-    return current.select(F.col(id_col).alias("id"), unit(F.col("features"), dimension).alias("unit"))
+    with_norm = current.select(F.col(id_col).alias("id"), "features", norm(F.col("features"), dimension).alias("_norm"))
+    return with_norm.select("id", unit(F.col("features"), F.col("_norm")).alias("unit"))
 
 
 def _packed_blocks(vectors: DataFrame, n_blocks: int, dimension: int) -> DataFrame:

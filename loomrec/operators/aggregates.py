@@ -12,24 +12,35 @@ from pyspark.sql import functions as F
 from loomrec.sources.feeds import latest_by_key
 
 
+def pair_summary(ratings: DataFrame) -> DataFrame:
+    """One row per (user, item): the latest row's ``rating, rated_at, seq``, plus ``n_rows`` and ``rating_sum``.
+
+    ``seq`` is unique, so each ``max_by`` picks the same row; keeping every buffer fixed-width
+    lets Spark use a hash aggregate with map-side combining. Item means follow from the pair
+    sums (see :func:`item_mean_from_pairs`), so one shuffle of the ratings serves both.
+    """
+    return ratings.groupBy("user_id", "item_id").agg(
+        F.max_by("rating", "seq").alias("rating"),
+        F.max_by("rated_at", "seq").alias("rated_at"),
+        F.max("seq").alias("seq"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum("rating").alias("rating_sum"),
+    )
+
+
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """Current rating of each (user, item) pair: the valid row with the greatest ``seq`` wins.
 
     Columns: ``user_id, item_id, rating, rated_at, seq, n_rows``; ``rated_at`` plays no part in
     the choice, and ``n_rows`` counts every valid row of the pair.
     """
-    packed = F.struct("seq", "rating", "rated_at")
-    return (
-        ratings.groupBy("user_id", "item_id")
-        .agg(F.max_by(packed, F.col("seq")).alias("_l"), F.count(F.lit(1)).alias("n_rows"))
-        .select(
-            "user_id",
-            "item_id",
-            F.col("_l.rating").alias("rating"),
-            F.col("_l.rated_at").alias("rated_at"),
-            F.col("_l.seq").alias("seq"),
-            "n_rows",
-        )
+    return pair_summary(ratings).drop("rating_sum")
+
+
+def item_mean_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Item means over all rating rows, from the per-pair sums of :func:`pair_summary`."""
+    return pairs.groupBy("item_id").agg(
+        (F.sum("rating_sum") / F.sum("n_rows")).alias("mean_rating"), F.sum("n_rows").alias("n_rows")
     )
 
 

@@ -54,3 +54,7 @@ def export_rating_file_job(spark: SparkSession, data_dir: str, out_path: str | N
     path = out_path or f"{run_dir(spark, 'export_rating_file')}/ratings"
     write_ratings(ratings(spark, data_dir), path)
     return read_rating_text(spark, path)
+
+
+# The rows read back from an export equal the valid ratings' (user_id, item_id, rating).
+EXPORT_RATING_FILE_SQL = f"SELECT user_id, item_id, rating FROM ({feeds.VALID_RATINGS_SQL})"

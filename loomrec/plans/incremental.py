@@ -240,3 +240,14 @@ def incremental_item_mean_job(
     return sums.select(
         "item_id", (F.col("rating_sum") / F.col("n_rows")).alias("mean_rating"), F.col("n_rows").cast("bigint")
     )
+
+
+def _current_sql(valid_sql: str, key: str, values: list[str]) -> str:
+    picked = ", ".join(f"(arg_max({{'v': {v}}}, seq)).v AS {v}" for v in values)
+    return f"SELECT {key}, {picked}, max(seq) AS seq FROM ({valid_sql}) GROUP BY {key}"
+
+
+# After all batches the current tables equal the latest valid row per key over the whole feed.
+MERGE_LATEST_RATINGS_SQL = _current_sql(feeds.VALID_RATINGS_SQL, "user_id, item_id", ["rating", "rated_at"])
+UPSERT_ITEM_FEATURES_SQL = _current_sql(feeds.VALID_ITEM_FEATURES_SQL, "item_id", ["features"])
+UPSERT_USER_FEATURES_SQL = _current_sql(feeds.VALID_USER_FEATURES_SQL, "user_id", ["features"])

@@ -114,8 +114,8 @@ def score_all_methods(
 
     ``als`` is null when the user id is null or either id has no factors.
     """
-    latest = aggregates.latest_ratings(rating_rows)
-    means = aggregates.item_mean_rating(rating_rows)
+    pairs = aggregates.pair_summary(rating_rows)
+    latest, means = pairs.drop("rating_sum"), aggregates.item_mean_from_pairs(pairs)
     user_cf = neighborhood.predict_user_cf(requests, latest, means, user_current, USER_DIMENSION)
     item_cf = neighborhood.predict_item_cf(requests, latest, means, item_current, ITEM_DIMENSION)
     scored = als.predict_als(model, _int_range(requests))

@@ -28,14 +28,27 @@ def strip_field(c: Column) -> Column:
     return F.btrim(c, F.lit(FIELD_PAD))
 
 
-def split_fields(line: Column) -> Column:
-    """All comma-separated fields of a line, each stripped; empty fields are kept."""
-    return F.transform(F.split(line, ",", -1), strip_field)
+def split_fields(line: Column, limit: int = -1) -> Column:
+    """Comma-separated fields of a line, each stripped; empty fields are kept.
+
+    With a positive ``limit`` the last field holds the rest of the line unsplit.
+    """
+    return F.transform(F.split(line, ",", limit), strip_field)
+
+
+def once(c: Column) -> Column:
+    """``c`` as a generated column, evaluated once per row.
+
+    Catalyst substitutes a projected expression into every filter and projection that uses it;
+    for the split of a long line that would mean splitting it once per reference. Exploding a
+    one-element array yields the same value through a Generate step, which is not inlined.
+    """
+    return F.explode(F.array(c))
 
 
 def is_id_text(c: Column) -> Column:
     """True when ``c`` is a non-empty ASCII digit string worth at most 2147483647."""
-    significant = F.regexp_replace(c, "^0+", "")
+    significant = F.ltrim(c, F.lit("0"))
     digits_only = (F.length(c) > 0) & (F.length(F.translate(c, ASCII_DIGITS, "")) == 0)
     fits = (F.length(significant) < 10) | (
         (F.length(significant) == 10) & (significant <= F.lit(INT_MAX_DIGITS))
@@ -45,7 +58,7 @@ def is_id_text(c: Column) -> Column:
 
 def id_value(c: Column) -> Column:
     """Integer value of a digit string accepted by :func:`is_id_text` (zero padding ignored)."""
-    return F.regexp_replace(c, "^0+(?=.)", "").try_cast("int")
+    return c.try_cast("int")
 
 
 def number_value(c: Column) -> Column:

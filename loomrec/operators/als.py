@@ -11,12 +11,14 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loomrec.operators.blocks import masked_top_k
 from loomrec.operators.similarity import BLOCK_ROWS
 
 RANK = 10
 MAX_ITER = 10
 REG_PARAM = 0.01
 NO_MODEL_MESSAGE = "No model found!"
+INT_MIN, INT_MAX = -2147483648, 2147483647
 
 
 def train_als(
@@ -56,12 +58,23 @@ def factor_rows(model: ALSModel) -> DataFrame:
     )
 
 
+def _scored_columns(scored: DataFrame) -> DataFrame:
+    """Request columns with their original 64-bit id types and the prediction as a double."""
+    return scored.select(
+        "request_id",
+        F.col("user_id").cast("bigint").alias("user_id"),
+        F.col("item_id").cast("bigint").alias("item_id"),
+        F.col("prediction").cast("double").alias("prediction"),
+    )
+
+
 def predict_als(model: ALSModel, requests: DataFrame) -> DataFrame:
     """Raw factor dot product per distinct request; null or unknown ids give no row."""
     req = requests.select("request_id", "user_id", "item_id").dropDuplicates(["request_id"])
-    known = req.where(F.col("user_id").isNotNull())
+    # ALS ids are 32-bit; an id outside that range, or a null user, cannot have factors.
+    known = req.where(F.col("user_id").between(INT_MIN, INT_MAX) & F.col("item_id").between(INT_MIN, INT_MAX))
     scored = model.copy({model.coldStartStrategy: "drop"}).transform(known)
-    return scored.select("request_id", "user_id", "item_id", F.col("prediction").cast("double").alias("prediction"))
+    return _scored_columns(scored)
 
 
 def load_als_model(path: str) -> ALSModel:
@@ -105,7 +118,7 @@ def predict_als_strict(model: ALSModel | None, requests: DataFrame, model_path:
         which = f"user id {r.user_id}" if r.user_unknown else f"item id {r.item_id}"
         raise ValueError(f"request {r.request_id}: {which} has no ALS factors")
     scored = model.copy({model.coldStartStrategy: "nan"}).transform(req)
-    return scored.select("request_id", "user_id", "item_id", F.col("prediction").cast("double").alias("prediction"))
+    return _scored_columns(scored)
 
 
 def repeated_pair_mse(ratings: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -146,8 +159,6 @@ def recommend_top_items(model: ALSModel, ratings: DataFrame, k: int = 10, block_
     user's best ``k``. A window per user then merges the per-block lists. The rated pairs reach
     a task only for its own block pair, so a user who rated most of the catalogue stays bounded.
     """
-    from loomrec.operators.blocks import masked_top_k
-
     users = model.userFactors.select(F.col("id"), F.col("features").cast("array<double>").alias("v"))
     items = model.itemFactors.select(F.col("id"), F.col("features").cast("array<double>").alias("v"))
     rated = ratings.select(F.col("user_id").alias("a"), F.col("item_id").alias("b")).distinct()

@@ -12,23 +12,14 @@ from pyspark.sql import functions as F
 
 from loomrec.operators import aggregates, als, neighborhood
 from loomrec.plans.catalog import current_item_features, current_user_features, ratings
-from loomrec.session import run_dir
+from loomrec.session import materialize, run_dir
 from loomrec.sources.feeds import ITEM_DIMENSION, USER_DIMENSION
 from loomrec.sources.tables import read_table
 
-INT_MAX = 2147483647
-
-
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "score_requests")
 
 
-def _int_range(requests: DataFrame) -> DataFrame:
-    """Requests whose ids fit ALS's 32-bit ids; no other id can have factors."""
-    ok = F.col("user_id").between(-INT_MAX - 1, INT_MAX) & F.col("item_id").between(-INT_MAX - 1, INT_MAX)
-    return requests.where(ok)
-
-
 def train_als_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factors of an ALS model fitted on every valid rating row: ``side, id, features``."""
     return als.factor_rows(als.train_als(ratings(spark, data_dir)))
@@ -37,7 +28,7 @@ def train_als_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_als_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """ALS score of each distinct request whose user and item both have factors."""
     model = als.train_als(ratings(spark, data_dir))
-    return als.predict_als(model, _int_range(_requests(spark, data_dir)))
+    return als.predict_als(model, _requests(spark, data_dir))
 
 
 def predict_als_strict_job(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -114,11 +105,11 @@ def score_all_methods(
 
     ``als`` is null when the user id is null or either id has no factors.
     """
-    pairs = aggregates.pair_summary(rating_rows)
+    pairs = materialize(aggregates.pair_summary(rating_rows))
     latest, means = pairs.drop("rating_sum"), aggregates.item_mean_from_pairs(pairs)
     user_cf = neighborhood.predict_user_cf(requests, latest, means, user_current, USER_DIMENSION)
     item_cf = neighborhood.predict_item_cf(requests, latest, means, item_current, ITEM_DIMENSION)
-    scored = als.predict_als(model, _int_range(requests))
+    scored = als.predict_als(model, requests)
     return (
         user_cf.select("request_id", "user_id", "item_id", F.col("prediction").alias("user_cf"))
         .join(item_cf.select("request_id", F.col("prediction").alias("item_cf")), "request_id")

@@ -52,3 +52,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the shared root for one run of ``job``."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{shared_root(spark)}/loomrec/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and return a frame reading it.
+
+    Used for an intermediate that several branches of one plan consume: each branch prunes a
+    different set of columns, so Spark would otherwise recompute it per branch. A reliable
+    checkpoint (not a local one) survives the loss of the executors that computed it.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

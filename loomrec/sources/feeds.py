@@ -18,6 +18,7 @@ from loomrec.functions.fields import (
     is_finite_number,
     is_id_text,
     number_value,
+    once,
     split_fields,
     strip_field,
 )
@@ -42,8 +43,8 @@ def classify_rating_lines(lines: DataFrame) -> DataFrame:
     A valid line has at least three fields; fields 1 and 2 are ids and field 3 is a finite
     number with no range check. Further fields are ignored.
     """
-    fields = split_fields(F.col("line"))
-    with_fields = lines.withColumn("_fields", fields)
+    # Only the first three fields count; a limit of four leaves long trailing fields unsplit.
+    with_fields = lines.select(*lines.columns, once(split_fields(F.col("line"), 4)).alias("_fields"))
     f = F.col("_fields")
     user_t, item_t, rating_t = F.get(f, 0), F.get(f, 1), F.get(f, 2)
     reason = (
@@ -86,7 +87,7 @@ def _classify_feature_lines(lines: DataFrame, name_first: bool, dimension: int,
         name = F.element_at(f, -1)
         values = F.slice(f, 1, n - 1)
         id_text = F.regexp_extract(name, USER_NAME_PATTERN, 1)
-    staged = lines.withColumn("_fields", split_fields(F.col("line"))).withColumns(
+    staged = lines.select(*lines.columns, once(split_fields(F.col("line"))).alias("_fields")).withColumns(
         {"_id_text": id_text, "_values": values}
     )
     vals = F.col("_values")

@@ -127,11 +127,13 @@ def cold_start_report(
             .agg(F.count(F.lit(1)).alias("ids"))
         )
 
+    # Both entities read the same distinct pairs, so the ratings are shuffled once.
+    rated_pairs = ratings.select("user_id", "item_id").distinct()
     counts = statuses(
-        "user", ratings.select(F.col("user_id").alias("id")), user_features.select(F.col("user_id").alias("id"))
+        "user", rated_pairs.select(F.col("user_id").alias("id")), user_features.select(F.col("user_id").alias("id"))
     ).unionByName(
         statuses(
-            "item", ratings.select(F.col("item_id").alias("id")), item_features.select(F.col("item_id").alias("id"))
+            "item", rated_pairs.select(F.col("item_id").alias("id")), item_features.select(F.col("item_id").alias("id"))
         )
     )
     grid = spark.createDataFrame(

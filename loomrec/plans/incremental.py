@@ -25,7 +25,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomrec.session import run_dir
+from loomrec.session import materialize, run_dir
 from loomrec.sources import feeds
 from loomrec.sources.tables import read_table
 
@@ -78,18 +78,21 @@ def run_batches(
 
     Stops when no file is pending or after ``max_batches`` batches. Returns the batches run.
     """
-    order = lines.groupBy("file_name").agg(F.min("seq").alias("first_seq"))
+    # One row per delivered file, computed once per run rather than once per batch.
+    order = materialize(lines.groupBy("file_name").agg(F.min("seq").alias("first_seq")))
     done = 0
     while max_batches is None or done < max_batches:
         log = committed_log(spark, store)
         pending = order if log is None else order.join(log.select("file_name"), "file_name", "left_anti")
-        # The batch is the batch_files pending files that arrived first; one bound is collected.
-        cutoff = pending.orderBy("first_seq").limit(batch_files).agg(F.max("first_seq")).collect()[0][0]
-        if cutoff is None:
+        # The batch is the batch_files pending files that arrived first; only their names, a
+        # list bounded by batch_files, reach the Spark driver.
+        names = [r.file_name for r in pending.orderBy("first_seq", "file_name").limit(batch_files).collect()]
+        if not names:
             break
         batch = last_batch(spark, store) + 1
-        files = pending.where(F.col("first_seq") <= cutoff)
-        apply_batch(batch, lines.join(files.select("file_name"), "file_name", "left_semi"))
+        files = pending.where(F.col("file_name").isin(names))
+        # A literal file list lets the Parquet scan skip row groups that hold other files.
+        apply_batch(batch, lines.where(F.col("file_name").isin(names)))
         _write_batch(files.select("file_name", "first_seq"), f"{store}/loaded_files", batch)
         done += 1
     return done

@@ -121,6 +121,6 @@ def predict_all_methods_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train ALS, then score every distinct request by user CF, item CF and ALS."""
     r = ratings(spark, data_dir)
     model = als.train_als(r)
-    return score_all_methods(
-        _requests(spark, data_dir), r, current_user_features(spark, data_dir), current_item_features(spark, data_dir), model
-    )
+    users = materialize(current_user_features(spark, data_dir))
+    items = materialize(current_item_features(spark, data_dir))
+    return score_all_methods(_requests(spark, data_dir), r, users, items, model)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loomrec.operators import aggregates, quality
+from loomrec.operators import aggregates, latency, quality
 from loomrec.sources import feeds
 from loomrec.sources.feeds import (
     CLASSIFIED_ITEM_FEATURE_LINES_SQL,
@@ -131,6 +131,13 @@ def validate_feed_manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.validate_feed_manifest(read_table(spark, data_dir, "feed_files"), tables)
 
 
+def rating_arrival_lag_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day, how long valid ratings took from being given to landing in a file."""
+    classified = feeds.classify_rating_lines(read_table(spark, data_dir, "rating_lines"))
+    valid = classified.where(classified["reason"].isNull())
+    return latency.rating_arrival_lag(valid, read_table(spark, data_dir, "feed_files"))
+
+
 READ_RATINGS_SQL = VALID_RATINGS_SQL
 READ_ITEM_FEATURES_SQL = VALID_ITEM_FEATURES_SQL
 READ_USER_FEATURES_SQL = VALID_USER_FEATURES_SQL
@@ -232,3 +239,14 @@ SELECT b.file_name, b.feed, b.landed_at, b.declared_lines,
             ELSE 'long' END AS status
 FROM base b
 """
+
+RATING_ARRIVAL_LAG_SQL = f"""
+WITH c AS ({CLASSIFIED_RATING_LINES_SQL}),
+j AS (SELECT c.file_name, (epoch(m.landed_at) - epoch(c.rated_at)) / 3600.0 AS lag_hours,
+             CAST(timezone('UTC', m.landed_at) AS DATE) AS landed_day
+      FROM c JOIN feed_files m ON m.file_name = c.file_name AND m.feed = 'ratings'
+      WHERE c.reason IS NULL AND c.rated_at IS NOT NULL)
+SELECT landed_day, count(DISTINCT file_name) AS files, count(*) AS ratings, avg(lag_hours) AS mean_lag_hours,
+       max(lag_hours) AS max_lag_hours, count(*) FILTER (WHERE lag_hours > 72) AS late_ratings
+FROM j GROUP BY 1
+"""

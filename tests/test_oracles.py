@@ -19,6 +19,7 @@ CASES = [
     (catalog.quarantine_report_job, catalog.QUARANTINE_REPORT_SQL),
     (catalog.feature_vector_validation_job, catalog.FEATURE_VECTOR_VALIDATION_SQL),
     (catalog.validate_feed_manifest_job, catalog.VALIDATE_FEED_MANIFEST_SQL),
+    (catalog.rating_arrival_lag_job, catalog.RATING_ARRIVAL_LAG_SQL),
     (recommend.user_similarity_job, recommend.USER_SIMILARITY_SQL),
     (recommend.item_similarity_job, recommend.ITEM_SIMILARITY_SQL),
     (recommend.user_neighbors_top_k_job, recommend.USER_NEIGHBORS_TOP_K_SQL),

@@ -57,3 +57,23 @@ def test_cold_start_grid_and_profile(spark):
     p = aggregates.ratings_profile(feeds.classify_rating_lines(lines.withColumn("rated_at", F.lit(None).cast("timestamp")))).collect()[0]
     assert (p.lines, p.valid_rows, p.distinct_pairs, p.users, p.items, p.whole_ratings) == (4, 3, 2, 2, 2, 1)
     assert (p.min_rating, p.max_rating) == (0.0, 3.5)
+
+
+def test_rating_arrival_lag(spark):
+    from loomrec.operators.latency import rating_arrival_lag
+
+    day = datetime.datetime(2026, 3, 10, 12)
+    ratings = spark.createDataFrame(
+        [("r/a.csv", day - datetime.timedelta(hours=2)), ("r/a.csv", day - datetime.timedelta(hours=100)),
+         ("r/b.csv", day - datetime.timedelta(hours=1)), ("r/a.csv", None), ("r/unlisted.csv", day)],
+        "file_name string, rated_at timestamp",
+    )
+    manifest = spark.createDataFrame(
+        [("r/a.csv", "ratings", day, 3), ("r/b.csv", "ratings", day + datetime.timedelta(days=1), 1)],
+        "file_name string, feed string, landed_at timestamp, declared_lines bigint",
+    )
+    rows = {r.landed_day: r for r in rating_arrival_lag(ratings, manifest).collect()}
+    a, b = rows[datetime.date(2026, 3, 10)], rows[datetime.date(2026, 3, 11)]
+    assert (a.files, a.ratings, a.late_ratings, a.max_lag_hours) == (1, 2, 1, 100.0)
+    assert a.mean_lag_hours == 51.0
+    assert (b.files, b.ratings, b.late_ratings, b.mean_lag_hours) == (1, 1, 0, 25.0)

@@ -32,8 +32,12 @@ def train_als(
     """Fit explicit-feedback ALS on ``user_id, item_id, rating`` rows; factors may be negative.
 
     Spark ML checkpoints the factor lineage every 10 iterations into the session's checkpoint
-    folder, so a lost executor does not replay the whole fit.
+    folder, so a lost executor does not replay the whole fit. Without ``num_blocks`` the user and
+    item factors are cut into as many blocks as the cluster runs tasks at once (at least 10, at
+    most 1000), so a large cluster is not limited to Spark ML's default of 10.
     """
+    if num_blocks is None:
+        num_blocks = max(10, min(ratings.sparkSession.sparkContext.defaultParallelism, 1000))
     als = ALS(
         rank=rank,
         maxIter=max_iter,
@@ -46,8 +50,7 @@ def train_als(
         coldStartStrategy="nan",
         seed=seed,
     )
-    if num_blocks:
-        als = als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
+    als = als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
     return als.fit(ratings.select("user_id", "item_id", "rating"))
 
 

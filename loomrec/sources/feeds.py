@@ -1,8 +1,8 @@
 """Parsers of the three raw feeds: ratings, item feature vectors and user feature vectors.
 
 Each parser classifies every line: valid lines give typed rows, every other line gets the first
-reason that applies. The reference's text loaders stop at the first bad line; these jobs keep
-going and set bad lines aside, so one malformed row never stops a nightly run.
+reason that applies. Bad lines are set aside rather than failing the job, so one malformed row
+never stops a nightly run.
 
 Rating reasons, in order: ``blank``, ``too_few_fields``, ``bad_user_id``, ``bad_item_id``,
 ``bad_rating``. Feature reasons: ``blank``, ``bad_name``, ``bad_value``, ``wrong_length``.

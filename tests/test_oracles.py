@@ -1,4 +1,4 @@
-"""Jobs against their DuckDB reference SQL over the smallest test tables."""
+"""Jobs against the DuckDB SQL that states their results, over the smallest test tables."""
 
 from __future__ import annotations
 

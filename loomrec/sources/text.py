@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomrec.sources.feeds import classify_rating_lines
+from loomrec.sources.feeds import (
+    ITEM_DIMENSION,
+    USER_DIMENSION,
+    classify_rating_lines,
+    read_item_features,
+    read_ratings,
+    read_user_features,
+)
 
 
 def rating_line(user: F.Column, item: F.Column, rating: F.Column) -> F.Column:
@@ -33,3 +40,33 @@ def read_rating_text(spark: SparkSession, path: str) -> DataFrame:
         .where(F.col("reason").isNull())
         .select("user_id", "item_id", "rating")
     )
+
+
+def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw lines of a folder (or file) of feed text: ``seq, file_name, line``.
+
+    ``seq`` follows the order Spark lists the files in and then the position of the line within
+    its file (``monotonically_increasing_id`` grows with the partition index and within a
+    partition), so "the later line wins" keeps its meaning for text input. It is reproducible
+    as long as the files do not change.
+    """
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("seq"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("value").alias("line"),
+    )
+
+
+def read_ratings_text_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Valid ratings of a text feed: ``seq, user_id, item_id, rating, rated_at`` (``rated_at`` null)."""
+    return read_ratings(read_feed_lines(spark, path).withColumn("rated_at", F.lit(None).cast("timestamp")))
+
+
+def read_item_features_text(spark: SparkSession, path: str, dimension: int = ITEM_DIMENSION) -> DataFrame:
+    """Valid item feature lines of a text feed: ``seq, item_id, features``."""
+    return read_item_features(read_feed_lines(spark, path), dimension)
+
+
+def read_user_features_text(spark: SparkSession, path: str, dimension: int = USER_DIMENSION) -> DataFrame:
+    """Valid user feature lines of a text feed: ``seq, user_id, features``."""
+    return read_user_features(read_feed_lines(spark, path), dimension)

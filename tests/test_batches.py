@@ -110,3 +110,28 @@ def test_item_sums_fold_each_file_once(spark, tmp_path):
     got = {r.item_id: (r.rating_sum, r.n_rows) for r in incremental.current_snapshot(spark, store, "sums").collect()}
     want = {r.item_id: (r.s, r.n) for r in feeds.read_ratings(lines).groupBy("item_id").agg(F.sum("rating").alias("s"), F.count("*").alias("n")).collect()}
     assert got == want
+
+
+def test_feature_text_feeds_keep_line_order(spark, tmp_path):
+    from loomrec.operators.aggregates import current_features
+    from loomrec.sources.text import read_feed_lines, read_item_features_text, read_ratings_text_feed, read_user_features_text
+
+    folder = tmp_path / "items"
+    folder.mkdir()
+    # Made-up item feature files of 2 values; the later line for item 7 must win.
+    (folder / "a.csv").write_text("img_00000007.jpg,1,0\nimg_00000008.jpg,0,1\nbroken\n")
+    (folder / "b.csv").write_text("back_7.png,0,2\n")
+    items = read_item_features_text(spark, str(folder), dimension=2)
+    assert items.count() == 3
+    cur = {r.item_id: list(r.features) for r in current_features(items, "item_id").collect()}
+    assert cur == {7: [0.0, 2.0], 8: [0.0, 1.0]}
+    assert [r.line for r in read_feed_lines(spark, str(folder)).orderBy("seq").collect()] == [
+        "img_00000007.jpg,1,0", "img_00000008.jpg,0,1", "broken", "back_7.png,0,2"
+    ]
+    users = tmp_path / "users.csv"
+    users.write_text(",".join(["0.5"] * 16) + ",000042.jpg\n")
+    assert [r.user_id for r in read_user_features_text(spark, str(users)).collect()] == [42]
+    ratings = tmp_path / "ratings.csv"
+    ratings.write_text("000001,00000007,4\n1,7,5\nuser_id,item_id,rating\n")
+    rows = read_ratings_text_feed(spark, str(ratings)).orderBy("seq").collect()
+    assert [(r.user_id, r.item_id, r.rating) for r in rows] == [(1, 7, 4.0), (1, 7, 5.0)]

@@ -166,6 +166,7 @@ def recommend_top_items(model: ALSModel, ratings: DataFrame, k: int = 10, block_
     items = model.itemFactors.select(F.col("id"), F.col("features").cast("array<double>").alias("v"))
     rated = ratings.select(F.col("user_id").alias("a"), F.col("item_id").alias("b")).distinct()
     top = masked_top_k(users, items, rated, model.rank, k, block_rows)
+    # ALS ids are 32-bit by construction.
     return top.select(
-        F.col("a").alias("user_id"), "rank", F.col("b").alias("item_id"), F.col("score").alias("score")
+        F.col("a").cast("int").alias("user_id"), "rank", F.col("b").cast("int").alias("item_id"), "score"
     )

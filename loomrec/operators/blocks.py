@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -39,40 +39,56 @@ def _pack(vectors: DataFrame, n_blocks: int, prefix: str) -> DataFrame:
     )
 
 
-def _task(dimension: int, k: int):
+def dot_scores(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Dot product of every left row with every right row."""
+    return a @ b.T
+
+
+def _task(a_width: int, b_width: int, k: int, score: Callable[[np.ndarray, np.ndarray], np.ndarray]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
                 a_ids = np.asarray(row.a_ids, dtype=np.int64)
                 b_ids = np.asarray(row.b_ids, dtype=np.int64)
-                a = np.asarray(row.a_flat, dtype=np.float64).reshape(len(a_ids), dimension)
-                b = np.asarray(row.b_flat, dtype=np.float64).reshape(len(b_ids), dimension)
-                scores = a @ b.T
+                a = np.asarray(row.a_flat, dtype=np.float64).reshape(len(a_ids), a_width)
+                b = np.asarray(row.b_flat, dtype=np.float64).reshape(len(b_ids), b_width)
+                scores = score(a, b)
                 if row.ex_a is not None and len(row.ex_a):
                     pa = np.searchsorted(a_ids, np.asarray(row.ex_a, dtype=np.int64))
                     pb = np.searchsorted(b_ids, np.asarray(row.ex_b, dtype=np.int64))
                     scores[pa, pb] = -np.inf
-                out = _best_per_row(a_ids, b_ids, scores, k)
+                out = _best_per_row(a_ids, b_ids, scores, k, id_dtype=np.int64)
                 yield out.rename(columns={"similarity": "score"})
 
     return run
 
 
 def masked_top_k(
-    left: DataFrame, right: DataFrame, excluded: DataFrame, dimension: int, k: int, block_rows: int
+    left: DataFrame,
+    right: DataFrame,
+    excluded: DataFrame,
+    dimension: int,
+    k: int,
+    block_rows: int,
+    right_dimension: int | None = None,
+    score: Callable[[np.ndarray, np.ndarray], np.ndarray] = dot_scores,
 ) -> DataFrame:
-    """Per left id, the ``k`` right ids with the highest dot product, skipping ``excluded`` pairs.
+    """Per left id, the ``k`` right ids with the highest score, skipping ``excluded`` pairs.
 
-    ``left`` and ``right`` hold ``id int, v array<double>``; ``excluded`` holds distinct
-    ``a, b`` id pairs (left id, right id). Returns ``a, rank, b, score``.
+    ``left`` holds ``id, v array<double>`` with vectors of length ``dimension``; ``right`` the
+    same with length ``right_dimension`` (default ``dimension``). ``score(a, b)`` maps a block's
+    left and right matrices to a matrix of scores; the default is their dot products.
+    ``excluded`` holds distinct ``a, b`` id pairs (left id, right id). Returns ``a, rank, b,
+    score`` with 64-bit ids.
     """
+    right_dimension = dimension if right_dimension is None else right_dimension
     spark = left.sparkSession
     n_a, n_b = left.count(), right.count()
     ba, bb = max(1, math.ceil(n_a / block_rows)), max(1, math.ceil(n_b / block_rows))
     lp, rp = _pack(left, ba, "a"), _pack(right, bb, "b")
     if n_a * (dimension + 1) * 8 <= BROADCAST_BYTES:
         lp = F.broadcast(lp)
-    if n_b * (dimension + 1) * 8 <= BROADCAST_BYTES:
+    if n_b * (right_dimension + 1) * 8 <= BROADCAST_BYTES:
         rp = F.broadcast(rp)
     ex = (
         excluded.select(
@@ -92,5 +108,5 @@ def masked_top_k(
         (F.col("id") / bb).cast("int").alias("a_block"), (F.col("id") % bb).cast("int").alias("b_block")
     )
     tasks = grid.join(lp, "a_block").join(rp, "b_block").join(ex, ["a_block", "b_block"], "left")
-    candidates = tasks.mapInPandas(_task(dimension, k), "a int, b int, score double")
+    candidates = tasks.mapInPandas(_task(dimension, right_dimension, k, score), "a bigint, b bigint, score double")
     return rank_candidates(candidates, k, score="score").select("a", "rank", "b", "score")

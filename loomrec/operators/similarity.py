@@ -150,10 +150,12 @@ def _top_k_task(dimension: int, k: int):
     return run
 
 
-def _best_per_row(a_ids: np.ndarray, b_ids: np.ndarray, scores: np.ndarray, k: int) -> pd.DataFrame:
+def _best_per_row(
+    a_ids: np.ndarray, b_ids: np.ndarray, scores: np.ndarray, k: int, id_dtype: type = np.int32
+) -> pd.DataFrame:
     """Up to ``k`` finite-scored columns per row, as ``a, b, similarity`` rows."""
     if scores.size == 0:
-        return pd.DataFrame({"a": np.array([], np.int32), "b": np.array([], np.int32), "similarity": np.array([], float)})
+        return pd.DataFrame({"a": np.array([], id_dtype), "b": np.array([], id_dtype), "similarity": np.array([], float)})
     kk = min(k, scores.shape[1])
     if kk < scores.shape[1]:
         top = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
@@ -164,7 +166,7 @@ def _best_per_row(a_ids: np.ndarray, b_ids: np.ndarray, scores: np.ndarray, k: i
     vals = scores[rows, cols]
     fin = np.isfinite(vals)
     return pd.DataFrame(
-        {"a": a_ids[rows[fin]].astype(np.int32), "b": b_ids[cols[fin]].astype(np.int32), "similarity": vals[fin]}
+        {"a": a_ids[rows[fin]].astype(id_dtype), "b": b_ids[cols[fin]].astype(id_dtype), "similarity": vals[fin]}
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomrec.operators import aggregates, als, neighborhood
+from loomrec.operators import aggregates, als, evaluation, neighborhood
 from loomrec.plans.catalog import current_item_features, current_user_features, ratings
 from loomrec.session import materialize, run_dir
 from loomrec.sources.feeds import ITEM_DIMENSION, USER_DIMENSION
@@ -63,6 +63,13 @@ def training_mse_als_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return als.training_mse(als.train_als(r), r)
 
 
+def als_holdout_mse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ALS error on each user's latest rating, held out of training, beside an item-mean baseline."""
+    train, test = evaluation.hold_out_latest(ratings(spark, data_dir))
+    train = materialize(train)
+    return evaluation.holdout_mse(als.train_als(train), train, test)
+
+
 def recommend_top_items_als_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each user's ``k`` best-scoring items that the user has never rated."""
     r = ratings(spark, data_dir)

@@ -18,17 +18,17 @@ from loomrec.session import materialize
 
 #: Documents packed together. One group wastes less than one sequence more than all at once would.
 GROUP_DOCUMENTS = 50_000
-#: Underfull sequences that trade documents with the emptiest one.
-PARTNERS = 64
+#: The emptiest sequences, which trade documents with each other.
+PARTNERS = 16
 
 
 def pack(lengths: list[int], room: int) -> list[list[int]]:
     """Indexes of ``lengths`` (each 1 to ``room``) in bins that hold ``room`` at most.
 
-    Best fit of the longest first gives the start. Then the emptiest bin gives documents away: one
-    moves to another bin, or is exchanged there for a smaller one or for two that are smaller
-    together. Each step fills the other bin more and so increases the sum of squared fills; a bin
-    that runs empty is gone. The search ends when no step is left or no fewer bins can hold all.
+    Best fit of the longest first gives the start. Then the emptiest bins trade with fuller ones:
+    a document moves, or is exchanged for one or two others, or two are exchanged for one. Each
+    step fills the fuller bin more and so increases the sum of squared fills, until bins run empty.
+    The search ends when no step is left or no fewer bins could hold all.
     """
     free: list[tuple[int, int]] = []
     bins: list[list[int]] = []
@@ -45,50 +45,42 @@ def pack(lengths: list[int], room: int) -> list[list[int]]:
     least = -(-sum(lengths) // room)
     number = len(bins)
     loose = {b: left for left, b in free}
-    while number > least and len(loose) > 1:
-        donor = max(loose, key=lambda b: (loose[b], b))
-        others = sorted((b for b in loose if b != donor), key=lambda b: (-loose[b], b))[:PARTNERS]
-        step = _step(bins[donor], [(b, loose[b], bins[b]) for b in others], lengths)
-        if step is None:
-            del loose[donor]
-            continue
-        given, other, taken = step
-        gain = lengths[given] - sum(lengths[i] for i in taken)
-        bins[donor] = [i for i in bins[donor] if i != given] + taken
-        bins[other] = [i for i in bins[other] if i not in taken] + [given]
+    while number > least:
+        emptiest = sorted(loose, key=lambda b: (-loose[b], b))[: PARTNERS + 1]
+        steps = (_step(bins, loose, lengths, donor, emptiest[i + 1 :]) for i, donor in enumerate(emptiest))
+        step = next((s for s in steps if s), None)
+        if not step:
+            break
+        gain, donor, other, given, taken = step
+        bins[donor] = [i for i in bins[donor] if i not in given] + taken
+        bins[other] = [i for i in bins[other] if i not in taken] + given
         loose[donor] += gain
         loose[other] -= gain
-        if not loose[other]:
-            del loose[other]
         if not bins[donor]:
             del loose[donor]
             number -= 1
     return [b for b in bins if b]
 
 
-def _step(donor: list[int], others: list[tuple[int, int, list[int]]], lengths: list[int]) -> tuple[int, int, list[int]] | None:
-    """The document to give, the bin that takes it and what that gives back: the largest gain."""
-    best, gain = None, 0
-    for other, left, held in others:
-        sizes = sorted((lengths[i], i) for i in held)
-        for given in donor:
-            size = lengths[given]
-            if size <= left:
-                if size > gain:
-                    best, gain = (given, other, []), size
-                continue
-            at = bisect_left(sizes, (size - left, -1))
-            if at < len(sizes) and size - sizes[at][0] > gain:
-                best, gain = (given, other, [sizes[at][1]]), size - sizes[at][0]
-            low, high = 0, len(sizes) - 1
-            while low < high:
-                both = sizes[low][0] + sizes[high][0]
-                if both < size - left:
-                    low += 1
-                else:
-                    if size - both > gain:
-                        best, gain = (given, other, [sizes[low][1], sizes[high][1]]), size - both
-                    high -= 1
+def _step(bins: list[list[int]], loose: dict[int, int], lengths: list[int], donor: int, others: list[int]) -> tuple | None:
+    """The exchange that fills one of ``others``, all fuller than ``donor``, the most.
+
+    One or two documents move, for none, one or two in return: the gain in tokens, both bins, and
+    what each gives.
+    """
+    singles = [(lengths[i], [i]) for i in bins[donor]]
+    given = singles + [(m + n, i + j) for k, (m, i) in enumerate(singles) for n, j in singles[:k]]
+    best = None
+    for other in others:
+        held = [(lengths[i], [i]) for i in bins[other]]
+        pairs = [(m + n, i + j) for k, (m, i) in enumerate(held) for n, j in held[:k]]
+        taken = sorted([(0, []), *held, *pairs])
+        sizes = [size for size, _ in taken]
+        for size, items in given:
+            at = bisect_left(sizes, size - loose[other])
+            gain = size - sizes[at] if at < len(sizes) else 0
+            if gain > (best[0] if best else 0) and len(items) + len(taken[at][1]) < 4:
+                best = gain, donor, other, items, taken[at][1]
     return best
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from loomrec.llm import bpe, token_files
+from loomrec.llm import bpe, packing, token_files
 from loomrec.llm.packing import pack, pack_documents
 from loomrec.llm.token_files import EliasFano, read_token_index, write_token_files
 from loomrec.llm.tokens import Encoder, tokenizer_file
@@ -98,7 +98,11 @@ def test_packing_keeps_every_token(spark):
     assert pack_documents(table(spark, rows).limit(0), tokenizer_file(FILES[1])).collect() == []
 
 
-def test_search_saves_sequences():
-    assert len(pack([6, 5, 5, 4, 4, 4, 2], 15)) == 2
-    assert len(pack([44, 24, 24, 22, 21, 17, 8, 8, 6, 6], 60)) == 3
+def test_search_saves_sequences(monkeypatch):
+    rng = random.Random(1)
+    cases = [[rng.randint(5, 60) for _ in range(rng.randint(10, 60))] for _ in range(300)]
+    searched = [len(pack(c, 100)) for c in cases]
+    monkeypatch.setattr(packing, "PARTNERS", 0)
+    best_fit = [len(pack(c, 100)) for c in cases]
+    assert all(a <= b for a, b in zip(searched, best_fit)) and sum(searched) < sum(best_fit)
     assert pack([], 5) == []

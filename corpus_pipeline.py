@@ -8,23 +8,44 @@ stage at most. All stages but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loomrec.llm.exact import exact_duplicates
 from loomrec.llm.jobs import WORD_TOKENIZER, documents
+from loomrec.llm.languages import UNDETERMINED, fit_languages, identify_languages
 from loomrec.llm.near import near_duplicates
 from loomrec.llm.packing import pack_documents
+from loomrec.llm.private import masked, private_spans
 from loomrec.llm.tokens import tokenizer_file
 from loomrec.session import run_dir
 
+#: A column name that no table has.
+_SPANS = "found private spans"
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents without any letter, whose language nobody could tell, go."""
+    named = identify_languages(docs, fit_languages(docs))
+    return docs.join(named.where(F.col("lang_pred") == UNDETERMINED).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
 
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of texts that differ in white space only, one document stays."""
-    return docs.join(exact_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(exact_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_one_of_similar_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near-duplicates, the document with the smallest id stays."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
+def mask_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Every document stays; its personal data gives way to the name of its kind, as in ``<email>``."""
+    found = private_spans(docs).where(F.size("spans") > 0).dropDuplicates(["doc_id"]).withColumnRenamed("spans", _SPANS)
+    text = F.when(F.col(_SPANS).isNull(), F.col("text")).otherwise(masked("text", _SPANS))
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    joined = docs.join(found.select("doc_id", _SPANS), "doc_id", "left")
+    return joined.select([new.get(c, F.col(c)).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,8 +54,10 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 STAGES = [
+    ("languages", keep_known_languages),
     ("exact duplicates", keep_one_of_equal_texts),
     ("near duplicates", keep_one_of_similar_texts),
+    ("private data", mask_private_data),
     ("packing", pack_sequences),
 ]
 

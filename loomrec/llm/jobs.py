@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from loomrec.llm.bpe import code_digests
 from loomrec.llm.exact import exact_duplicates
 from loomrec.llm.fingerprints import fingerprint_documents
+from loomrec.llm.languages import fit_languages, identify_languages
 from loomrec.llm.near import near_duplicates
 from loomrec.llm.packing import pack_documents
+from loomrec.llm.private import KINDS, private_spans, span_list
 from loomrec.llm.substrings import repeated_words
+from loomrec.llm.suffixes import repeated_bytes
 from loomrec.llm.token_files import read_token_index, write_token_files
 from loomrec.llm.tokens import tokenizer_file
 from loomrec.session import run_dir
@@ -24,6 +27,11 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
 
 
+def repeated_bytes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without 100-byte strings that start earlier in the corpus."""
+    return repeated_bytes(documents(spark, data_dir)).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
 def exact_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of each set of texts that differ in white space only."""
     return exact_duplicates(documents(spark, data_dir))
@@ -46,11 +54,30 @@ def token_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_index(spark, path)
 
 
+def private_spans_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much personal data each document holds, and where."""
+    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    base = F.sha2(span_list("base"), 256).alias("base_sha256")
+    return private_spans(documents(spark, data_dir)).select("doc_id", *counts, base, span_list("spans").alias("spans"))
+
+
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their five-word runs."""
     return near_duplicates(documents(spark, data_dir))
 
 
+def languages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from three quarters of the labelled ones.
+
+    ``held_out`` marks the last quarter, chosen by a checksum of the ``doc_id``, on which the
+    accuracy can be measured.
+    """
+    docs = documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    named = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return named.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages", "shares")
+
+
 def encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checksums of each document's token ids and of the text decoded from them."""
     return code_digests(documents(spark, data_dir), tokenizer_file(BYTE_TOKENIZER))

@@ -141,12 +141,13 @@ def span_list(spans: str) -> Column:
 
 def masked(text: str, spans: str) -> Column:
     """The text with each of its spans replaced by its kind in angle brackets; overlaps count as one."""
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("text"))
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    ends = F.transform(ordered, lambda s: s["end"].cast("int"))
 
-    def step(done: Column, span: Column) -> Column:
-        kept = F.substring(F.col(text), (done["at"] + 1).cast("int"), F.greatest(span["start"] - done["at"], F.lit(0)).cast("int"))
-        label = F.when(span["start"] >= done["at"], F.concat(F.lit("<"), span["kind"], F.lit(">"))).otherwise("")
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["text"], kept, label).alias("text"))
+    def piece(span: Column, i: Column) -> Column:
+        done = F.when(i == 0, 0).otherwise(F.array_max(F.slice(ends, 1, F.greatest(i, F.lit(1)))))
+        kept = F.substring(F.col(text), done + 1, span["start"].cast("int") - done)
+        return F.when(span["start"] >= done, F.concat(kept, F.lit("<"), span["kind"], F.lit(">"))).otherwise("")
 
-    return F.aggregate(ordered, start, step, lambda done: F.concat(done["text"], F.substring(F.col(text), (done["at"] + 1).cast("int"), F.length(text))))
+    rest = F.substring(F.col(text), F.coalesce(F.array_max(ends), F.lit(0)) + 1, F.length(text))
+    return F.concat(F.array_join(F.transform(ordered, piece), ""), rest)

@@ -70,3 +70,8 @@ def is_finite_number(c: Column) -> Column:
     """True when ``c`` is a decimal number whose double value is finite."""
     value = number_value(c)
     return F.coalesce(c.rlike(NUMBER_PATTERN) & (F.abs(value) < F.lit(float("inf"))), F.lit(False))
+
+
+def utc_day(timestamp: str) -> Column:
+    """The calendar day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(timestamp)) / 86_400_000_000).cast("int"))

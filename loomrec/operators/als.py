@@ -19,6 +19,8 @@ MAX_ITER = 10
 REG_PARAM = 0.01
 NO_MODEL_MESSAGE = "No model found!"
 INT_MIN, INT_MAX = -2147483648, 2147483647
+# The greatest single-precision number.
+SINGLE_MAX = 3.4028234663852886e38
 
 
 def train_als(
@@ -34,7 +36,10 @@ def train_als(
     Spark ML checkpoints the factor lineage every 10 iterations into the session's checkpoint
     folder, so a lost executor does not replay the whole fit. Without ``num_blocks`` the user and
     item factors are cut into as many blocks as the cluster runs tasks at once (at least 10, at
-    most 1000), so a large cluster is not limited to Spark ML's default of 10.
+    most 1000), so a large cluster is not limited to Spark ML's default of 10. The split decides the
+    random start, so give ``num_blocks`` to get the same factors on clusters of different sizes.
+
+    Spark ML computes in single precision; a rating beyond its range stops the fit with an error.
     """
     if num_blocks is None:
         num_blocks = max(10, min(ratings.sparkSession.sparkContext.defaultParallelism, 1000))
@@ -51,7 +56,10 @@ def train_als(
         seed=seed,
     )
     als = als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
-    return als.fit(ratings.select("user_id", "item_id", "rating"))
+    line = F.concat_ws(",", "user_id", "item_id", "rating")
+    too_large = F.raise_error(F.concat(F.lit("rating beyond single precision: "), line))
+    rating = F.when(F.abs("rating") > SINGLE_MAX, too_large).otherwise(F.col("rating")).alias("rating")
+    return als.fit(ratings.select("user_id", "item_id", rating))
 
 
 def factor_rows(model: ALSModel) -> DataFrame:

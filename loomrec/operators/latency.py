@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loomrec.functions.fields import utc_day
+
 # Ratings that land more than this many hours after they were given count as late arrivals.
 LATE_HOURS = 72
 
@@ -21,7 +23,7 @@ def rating_arrival_lag(valid_ratings: DataFrame, feed_files: DataFrame) -> DataF
     joined = valid_ratings.where(F.col("rated_at").isNotNull()).select("file_name", "rated_at").join(landed, "file_name")
     return (
         joined.withColumn("lag_hours", lag_hours)
-        .groupBy(F.to_date("landed_at").alias("landed_day"))
+        .groupBy(utc_day("landed_at").alias("landed_day"))
         .agg(
             F.count_distinct("file_name").alias("files"),
             F.count(F.lit(1)).alias("ratings"),

@@ -153,21 +153,20 @@ def _top_k_task(dimension: int, k: int):
 def _best_per_row(
     a_ids: np.ndarray, b_ids: np.ndarray, scores: np.ndarray, k: int, id_dtype: type = np.int32
 ) -> pd.DataFrame:
-    """Up to ``k`` finite-scored columns per row, as ``a, b, similarity`` rows."""
+    """Up to ``k`` finite-scored columns per row, as ``a, b, similarity`` rows.
+
+    Of equal scores at the cut, those with the smallest ``b`` are taken.
+    """
     if scores.size == 0:
         return pd.DataFrame({"a": np.array([], id_dtype), "b": np.array([], id_dtype), "similarity": np.array([], float)})
+    order = np.argsort(b_ids, kind="stable")
+    b_ids, scores = b_ids[order], scores[:, order]
     kk = min(k, scores.shape[1])
-    if kk < scores.shape[1]:
-        top = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
-    else:
-        top = np.broadcast_to(np.arange(scores.shape[1]), scores.shape)
-    rows = np.repeat(np.arange(scores.shape[0]), top.shape[1])
-    cols = top.ravel()
-    vals = scores[rows, cols]
-    fin = np.isfinite(vals)
-    return pd.DataFrame(
-        {"a": a_ids[rows[fin]].astype(id_dtype), "b": b_ids[cols[fin]].astype(id_dtype), "similarity": vals[fin]}
-    )
+    last = -np.partition(-scores, kk - 1, axis=1)[:, kk - 1 : kk]
+    above, equal = scores > last, scores == last
+    room = kk - above.sum(axis=1, keepdims=True)
+    rows, cols = np.nonzero((above | equal & (np.cumsum(equal, axis=1) <= room)) & np.isfinite(scores))
+    return pd.DataFrame({"a": a_ids[rows].astype(id_dtype), "b": b_ids[cols].astype(id_dtype), "similarity": scores[rows, cols]})
 
 
 PAIR_SCHEMA = "a int, b int, similarity double"

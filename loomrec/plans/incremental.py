@@ -35,7 +35,9 @@ BATCH_FILES = 16
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -93,7 +95,8 @@ def run_batches(
         files = pending.where(F.col("file_name").isin(names))
         # A literal file list lets the Parquet scan skip row groups that hold other files.
         apply_batch(batch, lines.where(F.col("file_name").isin(names)))
-        _write_batch(files.select("file_name", "first_seq"), f"{store}/loaded_files", batch)
+        # The commit is a single file, so it is there whole or not at all.
+        _write_batch(files.select("file_name", "first_seq").coalesce(1), f"{store}/loaded_files", batch)
         done += 1
     return done
 

@@ -32,14 +32,14 @@ def predict_als_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_als_strict_job(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Score every request with the model saved at ``model_path``; any unknown id is an error.
+    """Score every known request with the model saved at ``model_path``; any unknown id is an error.
 
     Without a path the job trains and saves a model first, then scores from the saved copy.
     """
     if model_path is None:
         model_path = f"{run_dir(spark, 'predict_als_strict')}/model"
         als.save_als_model(als.train_als(ratings(spark, data_dir)), model_path)
-    return als.predict_als_strict(None, _requests(spark, data_dir), model_path)
+    return als.predict_als_strict(None, read_table(spark, data_dir, "known_requests"), model_path)
 
 
 def save_als_model_job(spark: SparkSession, data_dir: str, model_path: str | None = None, overwrite: bool = False) -> DataFrame:

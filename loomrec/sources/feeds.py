@@ -29,7 +29,7 @@ USER_DIMENSION = 16
 
 # Item names look like <prefix>_<id>.<ext>: the id runs from just after the first '_' (or the
 # start when there is none) to just before the last '.'.
-ITEM_NAME_PATTERN = r"^(?:[^_]*_)?([0-9]+)\.[^.]*\z"
+ITEM_NAME_PATTERN = r"^(?:[^_]*_)?+([0-9]+)\.[^.]*\z"
 # User names look like <id>.<ext>: the id is everything before the last '.'.
 USER_NAME_PATTERN = r"^([0-9]+)\.[^.]*\z"
 
@@ -200,7 +200,7 @@ FROM ({CLASSIFIED_RATING_LINES_SQL}) WHERE reason IS NULL
 def _sql_classified_features(table: str, name_first: bool, dimension: int, id_col: str) -> str:
     if name_first:
         name, values = "f[1]", "f[2:]"
-        id_text = f"regexp_extract({name}, '^(?:[^_]*_)?([0-9]+)\\.[^.]*$', 1)"
+        id_text = f"regexp_extract(substr({name}, strpos({name}, '_') + 1), '^([0-9]+)\\.[^.]*$', 1)"
     else:
         name, values = "f[len(f)]", "f[1:len(f) - 1]"
         id_text = f"regexp_extract({name}, '^([0-9]+)\\.[^.]*$', 1)"

@@ -10,12 +10,7 @@ FEED_TABLES = ("rating_lines", "item_feature_lines", "user_feature_lines", "scor
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``; Spark prunes columns and pushes filters into the scan.
 
-    Parsing a feed costs far more CPU than reading it. When the files give fewer scan tasks
-    than the cluster has cores (one large file with a single row group, say), the rows are
-    spread round-robin so every core parses; a folder of many files is left as it is.
+    A row group is read by one task. ``spark.sql.files.maxPartitionBytes`` sets how many of them a
+    task reads, so feeds are best written with row groups of some tens of megabytes.
     """
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

@@ -49,6 +49,15 @@ def test_number_rows_is_dense_in_order(spark):
     assert [r.row_index for r in rows] == list(range(len(rows)))
 
 
+def test_number_rows_of_many_rows_carrying_other_columns(spark):
+    df = spark.range(300_000).select(F.xxhash64("id").alias("seq"), F.col("id").cast("string").alias("text"), "id").repartition(7)
+    numbered = number_rows(df, "seq")
+    assert numbered.select("row_index").distinct().count() == 300_000
+    other_columns = numbered.join(numbered.select("row_index", F.col("text").alias("t")), "row_index").where("text != t or text != id")
+    assert other_columns.count() == 0
+    assert numbered.agg(F.corr(F.col("row_index"), F.col("seq"))).first()[0] > 0.999
+
+
 def test_generated_ratings_follow_the_laws(spark):
     users = spark.createDataFrame([(i, 100 + i % 7, f"{100 + i % 7:06d}") for i in range(30)], "seq bigint, user_id int, id_text string")
     items = spark.createDataFrame([(i, 5 + i, f"{5 + i:08d}") for i in range(12)], "seq bigint, item_id int, id_text string")

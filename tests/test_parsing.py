@@ -78,6 +78,8 @@ ITEM_CASES = [
     ("back_00000030.png,1.5e-3,-2", (30, [0.0015, -2.0]), None),
     ("a_b_22.jpg,3,4", None, "bad_name"),
     ("img_1_2.jpg,3,4", None, "bad_name"),
+    ("00000030.a_b,3,4", None, "bad_name"),
+    ("5.a_7,3,4", None, "bad_name"),
     ("img_00000030,3,4", None, "bad_name"),
     ("img_00000030.jpg,3,NaN", None, "bad_value"),
     ("img_00000030.jpg,3", None, "wrong_length"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from loomrec.operators.similarity import _best_per_row
 from loomrec.operators import similarity
 
 
@@ -110,3 +111,11 @@ def test_approximate_neighbours_recall(spark):
     assert 5 not in got
     recall = np.mean([len(truth[a] & got.get(a, set())) / len(truth[a]) for a in truth])
     assert recall >= 0.9
+
+
+def test_equal_scores_at_the_cut_keep_the_smallest_ids():
+    rng = np.random.default_rng(1)
+    ids, scores = rng.permutation(1000), rng.integers(0, 3, (5, 1000)).astype(float)
+    found = _best_per_row(np.arange(5), ids, scores, 10)
+    for a in range(5):
+        assert set(found.b[found.a == a]) == {i for _, i in sorted(zip(-scores[a], ids))[:10]}

@@ -56,7 +56,8 @@ def token_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def private_spans_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much personal data each document holds, and where."""
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    kinds = F.transform("base", lambda span: span["kind"])
+    counts = [F.size(F.array_compact(F.transform(kinds, lambda kind: F.when(kind == F.lit(k), 1)))).cast("long").alias(f"n_{k}") for k in KINDS]
     base = F.sha2(span_list("base"), 256).alias("base_sha256")
     return private_spans(documents(spark, data_dir)).select("doc_id", *counts, base, span_list("spans").alias("spans"))
 

@@ -65,7 +65,9 @@ def repeated_words(docs: DataFrame, window: int = 50) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(anchors[new].view(np.int64)), pa.array(ids)], ["anchor", "doc_id"])
 
     def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        # Documents without shared anchors are left out here, not by the join: so both joins with
+        # the texts are of one kind, and Spark shuffles the texts once for both.
+        for batch in chunks(b.filter(b.column("anchors").is_valid()) for b in batches):
             text_of, starts, hashes, anchors = _windows(batch.column("text").to_pylist(), window)
             lists = batch.column("anchors")
             shared = lists.flatten().to_numpy().view(np.uint64)
@@ -86,7 +88,7 @@ def repeated_words(docs: DataFrame, window: int = 50) -> DataFrame:
     shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     listed = anchors.join(shared.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
     listed = listed.join(copies, "doc_id", "left_anti")
-    windows = rows.join(listed, "doc_id", "left").where("anchors is not null").mapInArrow(
+    windows = rows.join(listed, "doc_id", "left").mapInArrow(
         window_rows, "hash long, anchor long, doc_id long, start int"
     )
     first = windows.groupBy("hash", "anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")

@@ -16,7 +16,7 @@ _WHITE = r"\t-\r \x85\xa0  -     　"
 #: tokenizer split texts at these places at least, so pieces can be encoded one by one.
 _PIECE = re.compile(rf" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 #: Distinct pieces a task remembers before it starts anew.
-CACHE_PIECES = 600_000
+CACHE_PIECES = 1_500_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import json
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loomrec.llm.hashing import byte_values, window_hashes
-from loomrec.llm.tokens import Encoder, encoder, split_pieces
+from loomrec.llm.tokens import WHITE, byte_alphabet
 from loomrec.llm.words import chunks, record_batch
 
 #: Bytes whose rolling hash decides on a cut, and the mean number of bytes between cuts.
@@ -19,6 +22,12 @@ WINDOW = 32
 MEAN_CHUNK = 1024
 #: Bytes of chunk text a task remembers.
 CACHE_BYTES = 16 << 20
+#: Where a byte-level BPE splits texts before it merges bytes.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: The first and the last place where white space follows another character.
+_FIRST_SPLIT = re.compile(rf"[^{WHITE}](?=[{WHITE}])")
+_LAST_SPLIT = re.compile(rf".*[^{WHITE}](?=[{WHITE}])", re.DOTALL)
+_LONG_RUN = re.compile(rf"[^{WHITE}]{{5000}}|[{WHITE}]{{5000}}")
 
 
 def cut_texts(texts: list[bytes]) -> list[list[str]]:
@@ -40,63 +49,80 @@ def cut_texts(texts: list[bytes]) -> list[list[str]]:
 
 
 class ChunkEncoder:
-    """Encodes texts chunk by chunk; a chunk seen before is not encoded again.
+    """Encodes texts chunk by chunk with a byte-level BPE; a chunk seen before is not encoded again.
 
-    A cut may part what belongs together, so every join is repaired: pieces on both sides of it are
-    joined and encoded anew, more of them each time, until the outermost pieces come out as they
-    were. From there on both sides are as in the whole text.
+    A cut may part what belongs together, so every join is repaired: text on both sides of it is
+    joined and encoded anew, up to the nearest place on either side where white space follows
+    another character. The tokenizer always splits there, so from there on the ids of both chunks
+    are exactly those of the whole text. Where a chunk has no such place, the repair reaches on
+    into the next one.
     """
 
-    def __init__(self, model: Encoder):
-        self.model = model
-        self.known: dict[str, tuple[list[str], np.ndarray, np.ndarray]] = {}
+    def __init__(self, path: str):
+        import tiktoken
+        from tokenizers import Tokenizer
+
+        with open(path, encoding="utf-8") as file:
+            parts = json.load(file)
+        split = parts["pre_tokenizer"] or {}
+        if parts["normalizer"] or parts["model"]["type"] != "BPE" or split.get("type") != "ByteLevel" or split["add_prefix_space"]:
+            raise ValueError(f"{path} does not hold a plain byte-level BPE")
+        self.special = [t["content"] for t in parts["added_tokens"]]
+        byte_of = {chr(c): b for b, c in byte_alphabet().items()}
+        ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in parts["model"]["vocab"].items() if t not in self.special}
+        self.model = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.library = Tokenizer.from_file(path)
+        self.library.no_truncation()
+        self.library.no_padding()
+        self.known: dict[str, tuple[int, int, list[int]]] = {}
         self.size = 0
 
-    def _chunk(self, text: str) -> tuple[list[str], np.ndarray, np.ndarray]:
+    def _chunk(self, text: str) -> tuple[int, int, list[int]]:
+        """The first and last certain split of a chunk, and the ids between them."""
         found = self.known.get(text)
         if found is None:
-            pieces = split_pieces(text)
-            ids, lengths = self.model.pieces(pieces)
-            found = pieces, ids, np.concatenate([[0], np.cumsum(lengths)])
+            first = _FIRST_SPLIT.search(text)
+            if first:
+                start, end = first.start() + 1, _LAST_SPLIT.match(text).end()
+                found = start, end, self.model.encode_ordinary(text[start:end])
+            else:
+                found = len(text), len(text), []
             self.size += len(text)
             if self.size > CACHE_BYTES:
                 self.known, self.size = {}, len(text)
             self.known[text] = found
         return found
 
-    def _join(self, left: list[str], right: list[str]) -> tuple[int, int, list[str]]:
-        """Pieces to drop at the end of ``left`` and the start of ``right``, and those in their place."""
-        reach = 2
-        while True:
-            a, b = min(reach, len(left)), min(reach, len(right))
-            middle = split_pieces("".join(left[len(left) - a :] + right[:b]))
-            begins = a == len(left) or middle[0] == left[-a]
-            ends = b == len(right) or middle[-1] == right[b - 1]
-            if begins and ends:
-                return a, b, middle
-            reach *= 2
-
-    def encode(self, text_chunks: list[str]) -> np.ndarray:
+    def encode(self, text_chunks: list[str]) -> list[int]:
         """Ids of the text that the chunks make up."""
-        if not text_chunks:
-            return np.zeros(0, dtype=np.uint32)
-        out: list[np.ndarray] = []
-        pieces, ids, ends = self._chunk(text_chunks[0])
-        for text in text_chunks[1:]:
-            following, next_ids, next_ends = self._chunk(text)
-            a, b, middle = self._join(pieces, following)
-            keep = len(pieces) - a
-            joined, lengths = self.model.pieces(middle)
-            if keep and b < len(following):
-                out += [ids[: ends[keep]], joined]
-                pieces, ids, ends = following[b:], next_ids[next_ends[b] :], next_ends[b:] - next_ends[b]
-            else:
-                pieces = pieces[:keep] + middle + following[b:]
-                ids = np.concatenate([ids[: ends[keep]], joined, next_ids[next_ends[b] :]])
-                middle_ends = ends[keep] + np.cumsum(lengths)
-                rest = next_ends[b + 1 :] - next_ends[b] + middle_ends[-1]
-                ends = np.concatenate([ends[: keep + 1], middle_ends, rest])
-        return np.concatenate([*out, ids])
+        ids: list[int] = []
+        joint: list[str] = []
+        for text in text_chunks:
+            start, end, inner = self._chunk(text)
+            joint.append(text[:start])
+            if start < len(text):
+                ids += self.model.encode_ordinary("".join(joint))
+                ids += inner
+                joint = [text[end:]]
+        return ids + self.model.encode_ordinary("".join(joint))
+
+    def code(self, text: str, text_chunks: list[str]) -> tuple[np.ndarray, str]:
+        """Ids of ``text``, which ``text_chunks`` make up, and the text decoded from them.
+
+        The tokenizers library itself handles texts that name a special token and those with an
+        overlong run of one kind of character.
+        """
+        if any(s in text for s in self.special) or _LONG_RUN.search(text):
+            ids = self.library.encode(text, add_special_tokens=False).ids
+            return np.array(ids, dtype="<u4"), self.library.decode(ids, skip_special_tokens=False)
+        ids = self.encode(text_chunks)
+        return np.array(ids, dtype="<u4"), self.model.decode_bytes(ids).decode("utf-8", "replace")
+
+
+@lru_cache(maxsize=2)
+def chunk_encoder(path: str) -> ChunkEncoder:
+    """The process's own encoder of a tokenizer file."""
+    return ChunkEncoder(path)
 
 
 _CODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
@@ -105,11 +131,9 @@ _DIGESTS = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids_sh
 
 def _coded(batch: pa.RecordBatch, reuse: ChunkEncoder) -> Iterator[tuple[int, np.ndarray, str]]:
     """The id, token ids and decoded text of each row."""
-    library = reuse.model.tokenizer
     texts = batch.column("text").to_pylist()
     for doc_id, text, parts in zip(batch.column("doc_id").to_pylist(), texts, cut_texts([t.encode() for t in texts])):
-        ids = np.array(library.encode(text, add_special_tokens=False).ids) if reuse.model.whole(text) else reuse.encode(parts)
-        yield doc_id, ids.astype("<u4"), library.decode(ids.tolist(), skip_special_tokens=False)
+        yield doc_id, *reuse.code(text, parts)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -125,7 +149,7 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reuse = ChunkEncoder(encoder(tokenizer))
+        reuse = chunk_encoder(tokenizer)
         for batch in chunks(batches):
             yield record_batch(list(_coded(batch, reuse)), _CODED)
 
@@ -140,7 +164,7 @@ def code_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reuse = ChunkEncoder(encoder(tokenizer))
+        reuse = chunk_encoder(tokenizer)
         for batch in chunks(batches):
             digests = [
                 (i, len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(text.encode()).hexdigest())

@@ -11,10 +11,10 @@ from itertools import chain
 import numpy as np
 
 #: White space as the tokenizers' patterns know it.
-_WHITE = r"\t-\r \x85\xa0  -     　"
+WHITE = r"\t-\r \x85\xa0  -     　"
 #: A run of other characters with the space before it, or the white space left over. Both kinds of
 #: tokenizer split texts at these places at least, so pieces can be encoded one by one.
-_PIECE = re.compile(rf" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
+_PIECE = re.compile(rf" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 #: Distinct pieces a task remembers before it starts anew.
 CACHE_PIECES = 1_500_000
 
@@ -30,6 +30,16 @@ def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
+def byte_alphabet() -> dict[int, int]:
+    """The character by which byte-level vocabularies write each byte.
+
+    Printable characters of Latin-1 stand for themselves, the other bytes for those from 256 on.
+    """
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: b for b in shown} | {b: 256 + i for i, b in enumerate(hidden)}
+
+
 class Encoder:
     """Encodes texts as the tokenizers library does with ``add_special_tokens=False``.
 
@@ -105,11 +115,6 @@ class Encoder:
         return np.concatenate(each), np.array([len(x) for x in each])
 
 
-def split_pieces(text: str) -> list[str]:
-    """The pieces of ``text`` that are encoded independently; joined, they are the text."""
-    return _PIECE.findall(text)
-
-
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
     """The process's own encoder of a tokenizer file."""

@@ -40,10 +40,10 @@ def test_joins_of_chunks_are_repaired(monkeypatch, mean, window):
     monkeypatch.setattr(bpe, "WINDOW", window)
     short = [t for t in odd_texts() if "<|" not in t]
     rows = ["".join(short[i : i + 4]) for i in range(0, len(short), 4)]
-    reuse = bpe.ChunkEncoder(Encoder(tokenizer_file(FILES[0])))
+    reuse = bpe.ChunkEncoder(tokenizer_file(FILES[0]))
     cut = bpe.cut_texts([t.encode() for t in rows])
     assert sum(map(len, cut)) > 2 * len(rows)
-    assert [reuse.encode(c).tolist() for c in cut] == library_ids(FILES[0], rows)
+    assert [reuse.encode(c) for c in cut] == library_ids(FILES[0], rows)
 
 
 def test_encode_and_decode(spark):

@@ -12,9 +12,12 @@ import numpy as np
 
 #: White space as the tokenizers' patterns know it.
 WHITE = r"\t-\r \x85\xa0  -     　"
-#: A run of other characters with the space before it, or the white space left over. Both kinds of
-#: tokenizer split texts at these places at least, so pieces can be encoded one by one.
-_PIECE = re.compile(rf" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
+#: Latin letters; each is one character in every normal form.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+_WORD = re.compile(rf" ?[{_LETTERS}]+")
+#: A word, a run of other characters, each with the space before it, or the white space left over.
+#: Both kinds of tokenizer split texts at these places at least, so pieces can be encoded one by one.
+_PIECE = re.compile(rf" ?[{_LETTERS}]+(?=[!-&(-/:-@\[-`{{-~{WHITE}]|$)| ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 #: Distinct pieces a task remembers before it starts anew.
 CACHE_PIECES = 1_500_000
 
@@ -57,6 +60,7 @@ class Encoder:
         with open(path, encoding="utf-8") as file:
             self.special = [t["content"] for t in json.load(file)["added_tokens"]]
         self._drops_space = not self.tokenizer.encode(" ", add_special_tokens=False).ids
+        self._alphabet = byte_alphabet()
         self._forget()
 
     def _forget(self) -> None:
@@ -65,13 +69,15 @@ class Encoder:
         self._ends = np.zeros(CACHE_PIECES, dtype=np.int64)
         self._count = 0
 
+    def _written(self, word: str) -> str:
+        return word.replace(" ", "Ġ") if word.isascii() else word.encode().decode("latin-1").translate(self._alphabet)
+
     def _learn(self, new: list[str]) -> None:
-        # A word of ASCII letters passes the steps before the model as it is, but for case and space.
-        model, plain, rest = self.tokenizer.model, [p for p in new if p.isascii() and p.lstrip(" ").isalpha()], []
-        if self._drops_space:
-            found = [[t.id for t in model.tokenize(p.lstrip(" ").lower())] for p in plain]
-        else:
-            found = [[t.id for t in model.tokenize(p.replace(" ", "Ġ"))] for p in plain]
+        # A word passes the steps before the model as it is, but for case, space and the way bytes are written.
+        model, rest = self.tokenizer.model, []
+        shown = {p: p.lstrip(" ").lower() if self._drops_space else p for p in new if _WORD.fullmatch(p)}
+        plain = [p for p, word in shown.items() if word.lstrip(" ").isalpha()]
+        found = [[t.id for t in model.tokenize(self._written(shown[p]))] for p in plain]
         if len(plain) < len(new):
             rest = list(set(new).difference(plain))
             found += [e.ids for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]

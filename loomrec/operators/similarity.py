@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomrec.functions.vectors import norm, unit
+from loomrec.session import materialize
 
 # Block tasks run in Python workers; ship this module's code with them so that executors
 # need no installed copy of the package.
@@ -70,9 +71,13 @@ def _packed_blocks(vectors: DataFrame, n_blocks: int, dimension: int) -> DataFra
     )
 
 
-def _block_pairs(vectors: DataFrame, dimension: int, block_rows: int) -> DataFrame:
-    """Every (left block, right block) pair with both blocks' contents, one row per pair."""
+def _block_pairs(vectors: DataFrame, dimension: int, block_rows: int, ordered: bool = True) -> DataFrame:
+    """Every (left block, right block) pair with both blocks' contents, one row per pair.
+
+    Unless ``ordered``, two blocks meet once only.
+    """
     spark = vectors.sparkSession
+    vectors = materialize(vectors)
     n = vectors.count()
     n_blocks = max(1, math.ceil(n / block_rows))
     packed = _packed_blocks(vectors, n_blocks, dimension)
@@ -81,6 +86,8 @@ def _block_pairs(vectors: DataFrame, dimension: int, block_rows: int) -> DataFra
     grid = spark.range(n_blocks * n_blocks, numPartitions=max(1, min(n_blocks * n_blocks, 4096))).select(
         (F.col("id") / n_blocks).cast("int").alias("a_block"), (F.col("id") % n_blocks).cast("int").alias("b_block")
     )
+    if not ordered:
+        grid = grid.where("a_block <= b_block")
     left = packed.select(
         F.col("block").alias("a_block"), F.col("ids").alias("a_ids"), F.col("flat").alias("a_flat"),
         F.col("valid").alias("a_valid"),
@@ -130,11 +137,12 @@ def _threshold_task(dimension: int, threshold: float):
         for batch in batches:
             for row in batch.itertuples(index=False):
                 a_ids, b_ids, sim, a_ok, b_ok = _matrices(row, dimension)
-                keep = np.outer(a_ok, b_ok) & (a_ids[:, None] < b_ids[None, :]) & (sim >= threshold)
+                keep = np.outer(a_ok, b_ok) & (sim >= threshold)
+                if row.a_block == row.b_block:
+                    keep &= a_ids[:, None] < b_ids[None, :]
                 ia, ib = np.nonzero(keep)
-                yield pd.DataFrame(
-                    {"a": a_ids[ia].astype(np.int32), "b": b_ids[ib].astype(np.int32), "similarity": sim[ia, ib]}
-                )
+                a, b = a_ids[ia].astype(np.int32), b_ids[ib].astype(np.int32)
+                yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "similarity": sim[ia, ib]})
 
     return run
 
@@ -189,7 +197,7 @@ def pairs_above_threshold(
 ) -> DataFrame:
     """Unordered pairs of distinct ids (a < b) whose similarity is at least ``threshold``."""
     vectors = unit_vectors(current, id_col, dimension).where(F.col("unit").isNotNull())
-    return _block_pairs(vectors, dimension, block_rows).mapInPandas(
+    return _block_pairs(vectors, dimension, block_rows, ordered=False).mapInPandas(
         _threshold_task(dimension, threshold), PAIR_SCHEMA
     )
 

@@ -119,3 +119,20 @@ def test_equal_scores_at_the_cut_keep_the_smallest_ids():
     found = _best_per_row(np.arange(5), ids, scores, 10)
     for a in range(5):
         assert set(found.b[found.a == a]) == {i for _, i in sorted(zip(-scores[a], ids))[:10]}
+
+
+def test_approximate_neighbours_recall_over_many_cells(spark, monkeypatch):
+    """Vectors without any clusters, over 250 cells fitted on half of them."""
+    from loomrec.operators import approximate
+
+    monkeypatch.setattr(approximate, "FIT_ROWS", 8)
+    vecs = np.random.default_rng(5).normal(size=(4000, 6))
+    df = spark.createDataFrame([(i, v.tolist(), i) for i, v in enumerate(vecs)], "item_id int, features array<double>, seq bigint")
+    unit = vecs / np.linalg.norm(vecs, axis=1, keepdims=True)
+    scores = unit @ unit.T
+    np.fill_diagonal(scores, -2)
+    exact = np.argsort(-scores, axis=1)[:, :10]
+    found = approximate.approximate_top_k(df, "item_id", 6, k=10, cell_rows=16).collect()
+    assert len(found) == 40_000
+    best = [set(row) for row in exact.tolist()]
+    assert sum(r.b in best[r.a] for r in found) / 40_000 >= 0.9

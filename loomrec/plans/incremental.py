@@ -10,11 +10,15 @@ batches.
 Stores:
 
 * ``ratings``: valid rows appended per batch;
-* ``current``: the current table keyed by pair or id, one snapshot per batch, each the merge of
-  the previous snapshot with the batch (a row replaces the stored one only with a greater
-  ``seq``, so a repeated or late batch changes nothing);
-* ``sums``: per-item rating sums and counts, one snapshot per batch;
+* ``current``: the latest row per pair or id, in folders that each hold the changes of one or more
+  batches (a row counts only while none has a greater ``seq``, so a repeated or late batch
+  changes nothing);
+* ``sums``: per-item rating sums and counts, in folders likewise;
 * ``quarantine``: bad lines with their reason, per batch.
+
+Every second batch writes its own changes alone, every fourth folds in those of the one before, and
+so on in powers of two. A load of n batches so rewrites a row log2(n) times at most, and
+readers merge at most log2(n) + 1 folders. No folder is ever removed.
 """
 
 from __future__ import annotations
@@ -105,10 +109,32 @@ def _quarantine(classified: DataFrame, store: str, batch: int) -> None:
     _write_batch(feeds.quarantined(classified), f"{store}/quarantine", batch)
 
 
-def _previous(spark: SparkSession, store: str, table: str, batch: int) -> DataFrame | None:
-    if batch == 0:
-        return None
-    return _read_or_none(spark, f"{store}/{table}/batch={batch - 1}")
+def folders(stop: int, start: int = 0) -> list[int]:
+    """The batches whose folders together hold the changes of batches ``start`` to ``stop - 1``.
+
+    The folder of batch b holds as many batches up to b as the greatest power of two that divides b + 1.
+    """
+    found = []
+    while stop > start:
+        found.append(stop - 1)
+        stop -= stop & -stop
+    return found
+
+
+def _merged(rows: DataFrame) -> DataFrame:
+    """One row per key: summed up where the rows hold sums, the latest otherwise."""
+    if "rating_sum" in rows.columns:
+        return rows.groupBy("item_id").agg(F.sum("rating_sum").alias("rating_sum"), F.sum("n_rows").alias("n_rows"))
+    key = [c for c in ("user_id", "item_id") if c in rows.columns]
+    return feeds.latest_by_key(rows, key, [c for c in rows.columns if c not in (*key, "seq")])
+
+
+def _write_changes(spark: SparkSession, fresh: DataFrame, path: str, batch: int) -> None:
+    """Write the changes of ``batch``, merged with those of the batches that its folder takes over."""
+    size = (batch + 1) & -(batch + 1)
+    for earlier in folders(batch, batch + 1 - size):
+        fresh = fresh.unionByName(spark.read.parquet(f"{path}/batch={earlier}"))
+    _write_batch(_merged(fresh), path, batch)
 
 
 def ingest_rating_batches(spark: SparkSession, rating_lines: DataFrame, store: str, **kw) -> int:
@@ -123,21 +149,13 @@ def ingest_rating_batches(spark: SparkSession, rating_lines: DataFrame, store: s
     return run_batches(spark, rating_lines, store, apply, **kw)
 
 
-def _merge_latest(previous: DataFrame | None, fresh: DataFrame, key: list[str], values: list[str]) -> DataFrame:
-    rows = fresh if previous is None else previous.select(*key, *values, "seq").unionByName(fresh.select(*key, *values, "seq"))
-    return feeds.latest_by_key(rows, key, values)
-
-
 def merge_rating_batches(spark: SparkSession, rating_lines: DataFrame, store: str, **kw) -> int:
     """Upsert each batch into ``current``, keyed by (user_id, item_id); greatest ``seq`` wins."""
 
     def apply(batch: int, lines: DataFrame) -> None:
         classified = feeds.classify_rating_lines(lines)
         valid = classified.where(F.col("reason").isNull()).select("seq", "user_id", "item_id", "rating", "rated_at")
-        merged = _merge_latest(
-            _previous(spark, store, "current", batch), valid, ["user_id", "item_id"], ["rating", "rated_at"]
-        )
-        _write_batch(merged, f"{store}/current", batch)
+        _write_changes(spark, valid, f"{store}/current", batch)
         _quarantine(classified, store, batch)
 
     return run_batches(spark, rating_lines, store, apply, **kw)
@@ -150,8 +168,7 @@ def upsert_feature_batches(spark: SparkSession, feature_lines: DataFrame, store:
     def apply(batch: int, lines: DataFrame) -> None:
         classified = classify(lines)
         valid = classified.where(F.col("reason").isNull()).select("seq", id_col, "features")
-        merged = _merge_latest(_previous(spark, store, "current", batch), valid, [id_col], ["features"])
-        _write_batch(merged, f"{store}/current", batch)
+        _write_changes(spark, valid, f"{store}/current", batch)
         _quarantine(classified, store, batch)
 
     return run_batches(spark, feature_lines, store, apply, **kw)
@@ -167,24 +184,16 @@ def fold_item_sum_batches(spark: SparkSession, rating_lines: DataFrame, store: s
             .groupBy("item_id")
             .agg(F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("n_rows"))
         )
-        previous = _previous(spark, store, "sums", batch)
-        if previous is not None:
-            fresh = (
-                previous.select("item_id", "rating_sum", "n_rows")
-                .unionByName(fresh)
-                .groupBy("item_id")
-                .agg(F.sum("rating_sum").alias("rating_sum"), F.sum("n_rows").alias("n_rows"))
-            )
-        _write_batch(fresh, f"{store}/sums", batch)
+        _write_changes(spark, fresh, f"{store}/sums", batch)
         _quarantine(classified, store, batch)
 
     return run_batches(spark, rating_lines, store, apply, **kw)
 
 
 def current_snapshot(spark: SparkSession, store: str, table: str) -> DataFrame | None:
-    """The snapshot written by the last committed batch."""
-    batch = last_batch(spark, store)
-    return None if batch < 0 else spark.read.parquet(f"{store}/{table}/batch={batch}")
+    """The table as of the last committed batch."""
+    paths = [f"{store}/{table}/batch={batch}" for batch in folders(last_batch(spark, store) + 1)]
+    return _merged(spark.read.parquet(*paths)) if paths else None
 
 
 def _stop_resume_rerun(run: Callable[..., int], store: str, batch_files: int) -> None:

@@ -110,6 +110,26 @@ def test_merge_latest_equals_batch_latest_and_ignores_replays(spark, tmp_path):
     assert sorted(map(tuple, replayed.select("user_id", "item_id", "rating", "seq").collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_folders_hold_every_batch_once():
+    def held(batch: int) -> list[int]:
+        own = [batch]
+        for earlier in incremental.folders(batch, batch + 1 - ((batch + 1) & -(batch + 1))):
+            own += held(earlier)
+        return own
+
+    for stop in range(70):
+        assert sorted(b for f in incremental.folders(stop) for b in held(f)) == list(range(stop))
+        assert len(incremental.folders(stop)) <= 7
+
+
+@pytest.mark.parametrize("batch_files", [1, 2])
+def test_batches_of_any_size_add_up(spark, tmp_path, batch_files):
+    lines = _rating_lines(spark)
+    want = sorted((r.item_id, r.n) for r in feeds.read_ratings(lines).groupBy("item_id").agg(F.count("*").alias("n")).collect())
+    incremental.fold_item_sum_batches(spark, lines, str(tmp_path), batch_files=batch_files)
+    assert sorted((r.item_id, r.n_rows) for r in incremental.current_snapshot(spark, str(tmp_path), "sums").collect()) == want
+
+
 def test_item_sums_fold_each_file_once(spark, tmp_path):
     lines = _rating_lines(spark)
     store = str(tmp_path / "sums")

@@ -16,6 +16,7 @@ from loomrec.session import materialize, run_dir
 from loomrec.sources.feeds import ITEM_DIMENSION, USER_DIMENSION
 from loomrec.sources.tables import read_table
 
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "score_requests")
 
@@ -59,7 +60,7 @@ def load_als_model_job(spark: SparkSession, data_dir: str, model_path: str | Non
 
 def training_mse_als_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training MSE of ALS with every rating row joined to every prediction row of its pair."""
-    r = ratings(spark, data_dir)
+    r = materialize(ratings(spark, data_dir))
     return als.training_mse(als.train_als(r), r)
 
 
@@ -72,7 +73,7 @@ def als_holdout_mse_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_top_items_als_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each user's ``k`` best-scoring items that the user has never rated."""
-    r = ratings(spark, data_dir)
+    r = materialize(ratings(spark, data_dir))
     return als.recommend_top_items(als.train_als(r), r, k)
 
 
@@ -97,7 +98,7 @@ def train_evaluate_save_als(
 def train_evaluate_save_als_job(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The training job: fit on all ratings, report training error, save and reload the model."""
     path = model_path or f"{run_dir(spark, 'train_evaluate_save_als')}/model"
-    _, report = train_evaluate_save_als(spark, ratings(spark, data_dir), path)
+    _, report = train_evaluate_save_als(spark, materialize(ratings(spark, data_dir)), path)
     return report
 
 
@@ -126,8 +127,48 @@ def score_all_methods(
 
 def predict_all_methods_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train ALS, then score every distinct request by user CF, item CF and ALS."""
-    r = ratings(spark, data_dir)
+    r = materialize(ratings(spark, data_dir))
     model = als.train_als(r)
     users = materialize(current_user_features(spark, data_dir))
     items = materialize(current_item_features(spark, data_dir))
     return score_all_methods(_requests(spark, data_dir), r, users, items, model)
+
+
+def compare_methods_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean squared error of user CF, item CF, ALS and the item mean on the same held-out ratings.
+
+    Each user's latest pair is held out whole. One row ``pairs, user_cf_mse, item_cf_mse, als_mse,
+    item_mean_mse``; the errors are null if no pair can be tested.
+    """
+    train, test = evaluation.hold_out_known(ratings(spark, data_dir))
+    test = materialize(test)
+    if test.isEmpty():
+        none = "pairs bigint, user_cf_mse double, item_cf_mse double, als_mse double, item_mean_mse double"
+        return spark.createDataFrame([(0, None, None, None, None)], none)
+    users = materialize(current_user_features(spark, data_dir))
+    items = materialize(current_item_features(spark, data_dir))
+    requests = test.select(F.col("seq").alias("request_id"), *(F.col(c).cast("bigint").alias(c) for c in ("user_id", "item_id")))
+    scored = (
+        score_all_methods(requests, train, users, items, als.train_als(train))
+        .join(test.select(F.col("seq").alias("request_id"), "rating"), "request_id")
+        .join(aggregates.item_mean_rating(train).select("item_id", F.col("mean_rating").alias("item_mean")), "item_id")
+    )
+    methods = ("user_cf", "item_cf", "als", "item_mean")
+    return scored.agg(F.count(F.lit(1)).alias("pairs"), *(F.avg(F.pow(F.col("rating") - F.col(m), 2)).alias(f"{m}_mse") for m in methods))
+
+
+def top_items_hit_rate_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """How many users find their held-out item in their ALS list, and in a list of the most-rated items.
+
+    Lists hold ``k`` items that the user has not rated in training. One row ``users, als_hits,
+    most_rated_hits``.
+    """
+    train, test = evaluation.hold_out_known(ratings(spark, data_dir))
+    test = materialize(test)
+    if test.isEmpty():
+        return spark.createDataFrame([(0, 0, 0)], "users bigint, als_hits bigint, most_rated_hits bigint")
+    listed = als.recommend_top_items(als.train_als(train), train, k).select("user_id", "item_id")
+    als_hits = test.join(listed, ["user_id", "item_id"], "left_semi")
+    popular = evaluation.most_rated_hits(train, test, k)
+    counts = [rows.agg(F.count(F.lit(1)).alias(name)) for rows, name in ((test, "users"), (als_hits, "als_hits"), (popular, "most_rated_hits"))]
+    return counts[0].join(counts[1]).join(counts[2])

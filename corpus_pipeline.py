@@ -35,8 +35,8 @@ def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def keep_one_of_similar_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest id stays."""
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Of each group of texts that share 80 % of their five-word runs or more, the smallest id stays."""
+    return docs.join(near_duplicates(docs, percent=80).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

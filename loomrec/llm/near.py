@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,9 +15,8 @@ from loomrec.llm.hashing import mix
 from loomrec.llm.words import chunks, shingles, text_rows
 from loomrec.session import materialize
 
-#: Documents with equal minima in all rows of a band are compared. Of pairs with a similarity of
-#: 0.85, these numbers miss about one in a million.
-BANDS, ROWS = 36, 7
+#: Hash functions whose minima are taken, and the share of pairs just similar enough that may be missed.
+HASHES, MISSED = 280, 1e-6
 #: Low bits kept of each minimum.
 BITS = 2
 #: Standard errors by which an estimate may fall short before a pair is dropped unseen.
@@ -24,16 +24,29 @@ ERRORS = 5
 #: Documents of a cluster that are compared in one task with as many others.
 BLOCK = 1500
 
-_COUNT = BANDS * ROWS
-_FACTORS = (mix(np.arange(1, _COUNT + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-_SHIFTS = (mix(np.arange(_COUNT + 1, 2 * _COUNT + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
+_FACTORS = (mix(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+_SHIFTS = (mix(np.arange(HASHES + 1, 2 * HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
 
-def minima(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The least value of each hash function over each text's shingles; texts without any have none."""
+def banding(percent: int) -> tuple[int, int]:
+    """Bands, and rows in each, for pairs with a similarity of ``percent`` / 100.
+
+    Documents with equal minima in all rows of a band are compared. More rows spare comparisons but
+    need more bands to find as many pairs: the most rows are taken for which ``HASHES`` suffice.
+    """
+    share = min(max(percent, 1), 99) / 100
+    bands = [math.ceil(math.log(MISSED) / math.log1p(-(share**rows))) for rows in range(1, 31)]
+    rows = max((r for r, b in enumerate(bands, 1) if r * b <= HASHES), default=0)
+    if not rows:
+        raise ValueError(f"{HASHES} hash functions do not find pairs with a similarity of {percent} %")
+    return bands[rows - 1], rows
+
+
+def minima(hashes: np.ndarray, first: np.ndarray, count: int = HASHES) -> np.ndarray:
+    """The least value of ``count`` hash functions over each text's shingles; texts without any have none."""
     short = (hashes >> np.uint64(32)).astype(np.uint32)
-    out = np.empty((len(first) - 1, _COUNT), dtype=np.uint32)
-    for k in range(_COUNT):
+    out = np.empty((len(first) - 1, count), dtype=np.uint32)
+    for k in range(count):
         out[:, k] = np.minimum.reduceat(short * _FACTORS[k] + _SHIFTS[k], first[:-1])
     return out
 
@@ -46,7 +59,7 @@ def signatures(least: np.ndarray) -> np.ndarray:
 def estimate(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Similarity of a signature to others from counts of equal bits, corrected for chance matches."""
     differ = np.bitwise_count(np.bitwise_or.reduce(others ^ one, axis=1)).sum(axis=1)
-    return (1 - differ / _COUNT - 2.0**-BITS) / (1 - 2.0**-BITS)
+    return (1 - differ / HASHES - 2.0**-BITS) / (1 - 2.0**-BITS)
 
 
 def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -61,7 +74,7 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     limit = percent / 100
     chance = 2.0**-BITS
     match = limit + (1 - limit) * chance
-    margin = ERRORS * (match * (1 - match) / _COUNT) ** 0.5 / (1 - chance)
+    margin = ERRORS * (match * (1 - match) / HASHES) ** 0.5 / (1 - chance)
     found = []
     for i in range(1, len(sets)):
         close = estimate(bits[i], bits[:i])
@@ -92,23 +105,25 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     dealt into blocks, and each task compares two of them.
     """
     rows = text_rows(docs)
+    n_bands, n_rows = banding(percent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             hashes, first = shingles(batch.column("text").to_pylist())
             counts = np.diff(first)
             some = np.flatnonzero(counts)
-            keys = np.zeros((len(counts), 2 + BANDS), dtype=np.uint64)
+            keys = np.zeros((len(counts), 2 + n_bands), dtype=np.uint64)
             if len(some):
                 keys[some, 0] = np.add.reduceat(mix(hashes), first[some])
-                keys[some, 1] = np.add.reduceat(mix(hashes ^ np.uint64(_COUNT)), first[some])
-                least = minima(hashes, np.append(first[some], first[-1])).reshape(len(some), BANDS, ROWS).astype(np.uint64)
-                band = np.arange(BANDS, dtype=np.uint64)
-                for row in range(ROWS):
+                keys[some, 1] = np.add.reduceat(mix(hashes ^ np.uint64(HASHES)), first[some])
+                least = minima(hashes, np.append(first[some], first[-1]), n_bands * n_rows)
+                least = least.reshape(len(some), n_bands, n_rows).astype(np.uint64)
+                band = np.arange(n_bands, dtype=np.uint64)
+                for row in range(n_rows):
                     band = mix(band * np.uint64(31) + least[:, :, row])
                 keys[some, 2:] = band
             keys = keys.view(np.int64)
-            bands = pa.FixedSizeListArray.from_arrays(pa.array(keys[:, 2:].ravel()), BANDS).cast(pa.list_(pa.int64()))
+            bands = pa.FixedSizeListArray.from_arrays(pa.array(keys[:, 2:].ravel()), n_bands).cast(pa.list_(pa.int64()))
             columns = [batch.column("doc_id"), pa.array(counts), pa.array(keys[:, 0].copy()), pa.array(keys[:, 1].copy()), bands]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "key_a", "key_b", "bands"])
 

@@ -25,6 +25,13 @@ def test_components_of_confirmed_links(spark, monkeypatch):
         assert all(r["kept"] == (k == r["component_id"]) for k, r in found.items())
 
 
+def test_bands_find_pairs_at_the_limit():
+    assert near.banding(85) == (36, 7)
+    for percent in (5, 30, 50, 80, 85, 95, 100):
+        bands, rows = near.banding(percent)
+        assert (1 - min(percent / 100, 0.99) ** rows) ** bands <= 1.001e-6
+
+
 def test_estimate_is_unbiased():
     rng = np.random.default_rng(1)
     values = rng.integers(0, 2**63, 1500, dtype=np.uint64)

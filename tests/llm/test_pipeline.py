@@ -22,3 +22,11 @@ def test_stages_keep_columns_and_apply_their_decisions(spark):
 
 def test_run_reads_the_documents_table(spark, small_dir):
     assert corpus_pipeline.run(spark, small_dir).where("offset + length > 4096").count() == 0
+
+
+def test_texts_with_four_fifths_in_common_count_as_similar(spark):
+    words = [f"w{i}" for i in range(104)]
+    # Of 100 five-word runs each, 90 are shared (0.82), and 85 (0.74).
+    rows = [" ".join(words), " ".join([*words[:94], *"abcdefghij"]), " ".join([*(f"v{i}" for i in range(15)), *words[15:]])]
+    kept = corpus_pipeline.keep_one_of_similar_texts(spark, table(spark, rows), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [5, 11]

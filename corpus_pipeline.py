@@ -19,14 +19,21 @@ from loomrec.llm.private import masked, private_spans
 from loomrec.llm.tokens import tokenizer_file
 from loomrec.session import run_dir
 
-#: A column name that no table has.
-_SPANS = "found private spans"
+#: Column names that no table has.
+_SPANS, _UNKNOWN = "found private spans", "id of unknown language"
+#: Letters, and signs such as Roman numerals that the language model counts as letters too.
+_LETTER = r"[\p{L}\p{Nl}\p{No}]"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without any letter, whose language nobody could tell, go."""
+    """Documents without any letter, whose language nobody could tell, go.
+
+    Where no document has a ``lang`` to learn from, no language can be told; texts with letters stay.
+    """
     named = identify_languages(docs, fit_languages(docs))
-    return docs.join(named.where(F.col("lang_pred") == UNDETERMINED).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    unknown = named.where(F.col("lang_pred") == UNDETERMINED).select(F.col("doc_id").alias(_UNKNOWN))
+    wordless = ~F.coalesce(F.col("text").rlike(_LETTER), F.lit(False))
+    return docs.join(unknown, (F.col("doc_id") == F.col(f"`{_UNKNOWN}`")) & wordless, "left_anti")
 
 
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -30,3 +30,9 @@ def test_texts_with_four_fifths_in_common_count_as_similar(spark):
     rows = [" ".join(words), " ".join([*words[:94], *"abcdefghij"]), " ".join([*(f"v{i}" for i in range(15)), *words[15:]])]
     kept = corpus_pipeline.keep_one_of_similar_texts(spark, table(spark, rows), "")
     assert sorted(r.doc_id for r in kept.collect()) == [5, 11]
+
+
+def test_texts_without_known_languages_stay(spark):
+    docs = table(spark, ["some words", "é", "日本", "12 + 34", " ", None]).selectExpr("*", "cast(null as string) as lang")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [5, 8, 11]

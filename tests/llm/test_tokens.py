@@ -1,4 +1,5 @@
 import hashlib
+import itertools
 import random
 import zlib
 
@@ -98,11 +99,34 @@ def test_packing_keeps_every_token(spark):
     assert pack_documents(table(spark, rows).limit(0), tokenizer_file(FILES[1])).collect() == []
 
 
-def test_search_saves_sequences(monkeypatch):
+def test_search_saves_sequences():
     rng = random.Random(1)
     cases = [[rng.randint(5, 60) for _ in range(rng.randint(10, 60))] for _ in range(300)]
     searched = [len(pack(c, 100)) for c in cases]
-    monkeypatch.setattr(packing, "PARTNERS", 0)
-    best_fit = [len(pack(c, 100)) for c in cases]
+    best_fit = [len(packing.best_fit(c, 100)[0]) for c in cases]
     assert all(a <= b for a, b in zip(searched, best_fit)) and sum(searched) < sum(best_fit)
     assert pack([], 5) == []
+
+
+def test_search_goes_past_sequences_that_are_alike():
+    lengths = [2056, 1040, 1032] * 60 + [1008] * 120
+    packed = pack(lengths, 4096)
+    assert sorted(i for held in packed for i in held) == list(range(len(lengths)))
+    assert len(packed) == 90 and all(sum(lengths[i] for i in held) <= 4096 for held in packed)
+
+
+def test_search_ends_without_steps_or_with_fewest_sequences():
+    def subsets(held):
+        return [s for n in range(3) for s in itertools.combinations(held, n)]
+
+    rng = random.Random(2)
+    ended = 0
+    for _ in range(150):
+        lengths = [rng.randint(20, 60) for _ in range(rng.randint(8, 40))]
+        packed = [[lengths[i] for i in held] for held in pack(lengths, 100)]
+        if len(packed) > packing.fewest(lengths, 100):
+            ended += 1
+            for donor, other in itertools.permutations(packed, 2):
+                gains = [sum(g) - sum(t) for g in subsets(donor) for t in subsets(other) if len(g) + len(t) < 4]
+                assert sum(donor) > sum(other) or not any(0 < gain <= 100 - sum(other) for gain in gains)
+    assert ended

@@ -19,8 +19,16 @@ _KINDS = [
     ("phone", r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]"),
 ]
 KINDS = [kind for kind, _, _ in _KINDS]
-#: A word with an at sign or five digits may be an identifier.
-_WORD = ("word", "[0-9@]", r"(?<!\S)(?=[^\s@]*+@|(?:[^\s0-9]*+[0-9]){5})\S++")
+#: Digit groups, some in brackets, up to the end of a word but for closing signs.
+_GROUPS = r"(?:[0-9]++|\([0-9]++\))(?:[.-]?(?:[0-9]++|\([0-9]++\)))*+(?=\p{P}*+(?!\S))"
+#: A word with an at sign or five digits may be an identifier, and so may a run of digit groups with
+#: five digits, joined by single spaces, brackets, dots or hyphens. A run is taken from its first group.
+_WORD = (
+    "word",
+    "[0-9@]",
+    rf"(?<![^\s(])(?=\(?[0-9](?:\)?[\x20.-]?\(?[0-9]){{4}}){_GROUPS}(?:\x20{_GROUPS})*+"
+    r"|(?<!\S)(?=[^\s@]*+@|(?:[^\s0-9]*+[0-9]){5})\S++",
+)
 #: Characters before an identifier in which its context is sought.
 CONTEXT_CHARS = 64
 #: Rounds of scoring, and the scores at which a pattern counts and a word is taken for private.
@@ -51,12 +59,13 @@ def _valid() -> Column:
         F.when(F.col("kind") == "ip", F.col("value").rlike(r"^(0*+(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9]|)(\.|$)){4}"))
         .when(F.col("kind") == "card", luhn)
         .when(F.col("kind") == "phone", F.length(digits).between(8, 15))
+        .when(F.col("kind") == "word", F.col("value").contains("@") | (F.length(digits) >= 5))
         .otherwise(True)
     )
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
-    """All valid matches and identifier-like words: ``doc_id, row, kind, start, end, value, before``."""
+    """All valid matches and identifier-like words and numbers: ``doc_id, row, kind, start, end, value, before``."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     segments = F.flatten(F.array_compact(F.array(*(_segments(*k) for k in [*_KINDS, _WORD]))))
     found = (
@@ -85,7 +94,7 @@ def _discovered(mentions: DataFrame) -> DataFrame:
     free = mentions.withColumn("covered", (F.coalesce(before, F.lit(0)) > F.col("start")) | (F.coalesce(after, F.col("end")) < F.col("end")))
     free = free.where(known | ~F.col("covered"))
     words = F.lower("before")
-    contexts = F.array_distinct(F.array(F.regexp_extract(words, r"(?<!\S)(\S+)\s+$", 1), F.regexp_extract(words, r"(?<!\S)(\S+\s+\S+)\s+$", 1)))
+    contexts = F.array_distinct(F.array(F.regexp_extract(words, r"(?<!\S)(\S+)\s+\(?$", 1), F.regexp_extract(words, r"(?<!\S)(\S+\s+\S+)\s+\(?$", 1)))
     seen = materialize(free.select("doc_id", "kind", "start", "end", F.md5("value").alias("value"), F.array_remove(contexts, "").alias("contexts")))
     edges = seen.select("kind", "value", F.explode("contexts").alias("context")).distinct()
     seeds = edges.where(known)

@@ -48,6 +48,17 @@ def test_context_reveals_unseen_identifiers(spark):
     assert found[5]["spans"] == "phone:18:35"
 
 
+def test_context_reveals_grouped_numbers(spark):
+    # Made-up numbers: the full ones teach the words before them, the others lack the plus sign.
+    rows = [f"please call me on +1 (202) 555-{n:04} soon" for n in range(60)]
+    numbers = ["06 12 34 56 78", "202 555 0143", "(202) 555-0143", "202.555.0143", "0(20)7946-0958", "2025550143"]
+    rows += [f"do call me on {number}{end}" for number in numbers for end in ("", " today", ", or 9x")]
+    rows += ["do call me on (06 12 34 56 78)", "do call me on 12 34 x", "we sold 06 98 76 54 32", "do call me on 12. 34567", "x5 06 12 34 56 78"]
+    found = by_id(private_spans(table(spark, rows)).select("doc_id", span_list("spans").alias("spans")))
+    spans = [found[3 * i + 5]["spans"] for i in range(60, len(rows))]
+    assert spans == [f"phone:14:{14 + len(n)}" for n in numbers for _ in range(3)] + ["phone:15:29", "", "", "", "phone:3:17"]
+
+
 def test_masked_text_and_empty_table(spark):
     docs = table(spark, ["é a@b.c and 1.2.3.4.", "none", None])
     text = docs.join(private_spans(docs), "doc_id").select("doc_id", masked("text", "spans").alias("text"))

@@ -85,7 +85,8 @@ def _discovered(mentions: DataFrame) -> DataFrame:
 
     Patterns are the word, or two words, before an identifier. A pattern's score for a kind is the
     mean score of the values it comes before, with one more of score 0; known values score 1. A
-    value's score is the chance that not all its patterns mislead. Both are computed in turn.
+    value's score is the chance that not all its patterns mislead. Both are computed in turn,
+    so found values teach further patterns.
     """
     known = F.col("kind") != "word"
     row = Window.partitionBy("row")
@@ -99,17 +100,17 @@ def _discovered(mentions: DataFrame) -> DataFrame:
     edges = seen.select("kind", "value", F.explode("contexts").alias("context")).distinct()
     seeds = edges.where(known)
     number = edges.groupBy("context").agg(F.count("*").alias("number"))
-    seeded = seeds.groupBy("context", "kind").agg(F.count("*").alias("seeds")).join(number, "context")
+    seeded = seeds.groupBy("context", "kind").agg(F.count("*").alias("seeds"))
     unknown = edges.where(~known).select("context", "value")
     scores = None
     for _ in range(ROUNDS):
         patterns = seeded
-        total = F.col("seeds")
+        total = F.coalesce("seeds", F.lit(0))
         if scores is not None:
             learned = unknown.join(scores, "value").groupBy("context", "kind").agg(F.sum("score").alias("learned"))
-            patterns = seeded.join(learned, ["context", "kind"], "left")
+            patterns = seeded.join(learned, ["context", "kind"], "full")
             total = total + F.coalesce("learned", F.lit(0.0))
-        patterns = patterns.select("context", "kind", (total / (F.col("number") + 1)).alias("trust")).where(F.col("trust") >= PATTERN_SCORE)
+        patterns = patterns.join(number, "context").select("context", "kind", (total / (F.col("number") + 1)).alias("trust")).where(F.col("trust") >= PATTERN_SCORE)
         missed = F.exp(F.sum(F.log1p(-F.col("trust"))))
         scores = materialize(unknown.join(patterns, "context").groupBy("value", "kind").agg((1 - missed).alias("score")))
     best = scores.groupBy("value").agg(F.max(F.struct("score", "kind")).alias("best")).where(F.col("best.score") >= WORD_SCORE)

@@ -59,6 +59,15 @@ def test_context_reveals_grouped_numbers(spark):
     assert spans == [f"phone:14:{14 + len(n)}" for n in numbers for _ in range(3)] + ["phone:15:29", "", "", "", "phone:3:17"]
 
 
+def test_found_identifiers_reveal_further_contexts(spark):
+    # Made-up numbers: known ones teach "call me on", what stands there teaches "hotline number".
+    rows = [f"call me on +1 (202) 555-{n:04} soon" for n in range(80)]
+    rows += [f"call me on 20255501{n}, hotline number 20255501{n}" for n in range(10, 25)]
+    rows += ["our hotline number 2025550999", "order 2025550998"]
+    found = by_id(private_spans(table(spark, rows)).select("doc_id", span_list("spans").alias("spans")))
+    assert [found[3 * i + 5]["spans"] for i in range(94, len(rows))] == ["phone:11:21,phone:38:48", "phone:19:29", ""]
+
+
 def test_masked_text_and_empty_table(spark):
     docs = table(spark, ["é a@b.c and 1.2.3.4.", "none", None])
     text = docs.join(private_spans(docs), "doc_id").select("doc_id", masked("text", "spans").alias("text"))

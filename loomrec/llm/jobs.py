@@ -1,22 +1,27 @@
-"""Corpus jobs over the ``documents`` table of a data folder; each takes ``(spark, data_dir)``."""
+"""Corpus jobs over the ``documents`` and ``embeddings`` tables of a data folder; each takes ``(spark, data_dir)``."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomrec.llm.bpe import code_digests
+from loomrec.llm.centroids import cluster_vectors
 from loomrec.llm.exact import exact_duplicates
 from loomrec.llm.fingerprints import fingerprint_documents
+from loomrec.llm.infilling import fill_in_middle, restored
 from loomrec.llm.languages import fit_languages, identify_languages
 from loomrec.llm.near import near_duplicates
 from loomrec.llm.packing import pack_documents
 from loomrec.llm.private import KINDS, private_spans, span_list
+from loomrec.llm.products import top_products
 from loomrec.llm.substrings import repeated_words
 from loomrec.llm.suffixes import repeated_bytes
 from loomrec.llm.token_files import read_token_index, write_token_files
 from loomrec.llm.tokens import tokenizer_file
-from loomrec.session import run_dir
+from loomrec.session import materialize, run_dir
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -27,6 +32,11 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
 
 
+def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``embeddings`` table: ``vec_id, embedding, label``."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")
+
+
 def repeated_bytes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without 100-byte strings that start earlier in the corpus."""
     return repeated_bytes(documents(spark, data_dir)).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
@@ -87,3 +97,29 @@ def encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in training sequences of 4096 tokens."""
     return pack_documents(documents(spark, data_dir), tokenizer_file(WORD_TOKENIZER))
+
+
+def top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors most like every fiftieth one, by exact inner product."""
+    vectors = embeddings(spark, data_dir)
+    return top_products(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def fill_in_middle_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with checksums of the new and the restored text."""
+    cut = fill_in_middle(documents(spark, data_dir))
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(restored(), 256).alias("restored_sha256")
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def centroids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each vector after ten rounds of k-means with eight centroids, and how close clusters are."""
+    assigned, centroids = cluster_vectors(embeddings(spark, data_dir))
+    assigned = materialize(assigned)
+    digests = [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(centroids)]
+    named = spark.createDataFrame(digests, "cluster int, centroid_sha256 string")
+    # One row a cluster, and there are eight.
+    by_cluster = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = by_cluster.agg(F.sum("cluster_inertia").alias("inertia"))
+    sums = by_cluster.join(F.broadcast(total)).join(named, "cluster")
+    return assigned.join(F.broadcast(sums), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")

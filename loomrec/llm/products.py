@@ -47,29 +47,29 @@ def slice_bits(values: np.ndarray) -> np.ndarray:
     return pack(np.stack([(values.T >> place & 1).astype(bool) for place in range(places)]))
 
 
-def add_bitmaps(columns: list[list[np.ndarray]]) -> list[np.ndarray]:
-    """The sum of bitmaps, one bitmap for each binary place.
+def add_bitmaps(stacks: list[np.ndarray]) -> list[np.ndarray | None]:
+    """The sum of bitmaps, one bitmap for each binary place; None stands for a place of zeros.
 
-    ``columns[p]`` holds stacks of bitmaps that count 2^p each. Three bitmaps of a place give one there
-    and one in the next, so each step adds a third of them at once.
+    ``stacks[p]`` holds bitmaps that count 2^p each. Three bitmaps of a place give one there and one in
+    the next, so each step adds a third of them at once.
     """
-    total, place = [], 0
-    while place < len(columns):
-        stack = np.concatenate(columns[place]) if columns[place] else None
-        while stack is not None and len(stack) > 1:
-            if place + 1 == len(columns):
-                columns.append([])
+    total, carried = [], []
+    while len(total) < len(stacks) or carried:
+        parts, carried = [s for s in (*stacks[len(total) : len(total) + 1], *carried) if len(s)], []
+        stack = np.concatenate(parts) if len(parts) > 1 else parts[0] if parts else None
+        while stack is not None and len(stack) > 2:
             third = len(stack) // 3
-            if third:
-                one, two, three = stack[:third], stack[third : 2 * third], stack[2 * third : 3 * third]
-                either = one ^ two
-                columns[place + 1].append(one & two | either & three)
-                stack = np.concatenate([either ^ three, stack[3 * third :]])
-            else:
-                columns[place + 1].append(stack[:1] & stack[1:])
-                stack = stack[:1] ^ stack[1:]
+            one, two, three, rest = np.split(stack, [third, 2 * third, 3 * third])
+            either = one ^ two
+            carry = one & two
+            carry |= either & three
+            carried.append(carry)
+            either ^= three
+            stack = np.concatenate([either, rest]) if len(rest) else either
+        if stack is not None and len(stack) == 2:
+            carried.append(stack[:1] & stack[1:])
+            stack = stack[:1] ^ stack[1:]
         total.append(None if stack is None else stack[0])
-        place += 1
     return total
 
 
@@ -100,21 +100,22 @@ class Block:
     def __init__(self, ids: np.ndarray, low: np.ndarray, slices: np.ndarray):
         self.ids, self.low = ids, low
         self.places = len(slices)
-        # The complement of a component stands for its negative, less a constant.
-        self.slices = np.stack([slices, ~slices], axis=1)
+        # By binary place, the bitmaps of all components and then their complements, which stand for the
+        # negative components, less a constant.
+        self.bitmaps = np.stack([slices, ~slices], axis=1).reshape(-1, slices.shape[2])
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The rows with the ``k`` greatest products with ``query``, and these products."""
         weights = np.zeros(len(self.low), dtype=np.int64)
         weights[: len(query)] = query[: len(weights)]
-        below, size = (weights < 0).astype(int), np.abs(weights)
-        bits = int(size.max(initial=0)).bit_length()
-        columns: list[list[np.ndarray]] = [[] for _ in range(bits + self.places - 1)] if bits else []
-        for bit in range(bits):
-            some = np.flatnonzero(size >> bit & 1)
-            for place in range(self.places if len(some) else 0):
-                columns[bit + place].append(self.slices[place][below[some], some])
-        sums = add_bitmaps(columns)
+        size = np.abs(weights)
+        signed = np.arange(len(weights)) + len(weights) * (weights < 0)
+        used = [signed[size >> bit & 1 == 1] for bit in range(int(size.max(initial=0)).bit_length())]
+        stacks = []
+        for place in range(len(used) + self.places - 1 if used else 0):
+            bits = range(max(0, place - self.places + 1), min(place + 1, len(used)))
+            stacks.append(self.bitmaps[np.concatenate([used[bit] + (place - bit) * 2 * len(weights) for bit in bits])])
+        sums = add_bitmaps(stacks)
         rows = top_rows(sums, pack(self.ids != query_id), k)
         word, at = rows // 64, (rows % 64).astype(np.uint64)
         scores = np.full(len(rows), int(weights @ self.low) - int(size[weights < 0].sum()) * (2**self.places - 1))

@@ -14,7 +14,8 @@ Stores:
   batches (a row counts only while none has a greater ``seq``, so a repeated or late batch
   changes nothing);
 * ``sums``: per-item rating sums and counts, in folders likewise;
-* ``quarantine``: bad lines with their reason, per batch.
+* ``quarantine``: bad lines with their reason, per batch. A repair is a batch without files; it writes
+  all lines that are still bad, so earlier folders no longer count.
 
 Every second batch writes its own changes alone, every fourth folds in those of the one before, and
 so on in powers of two. A load of n batches so rewrites a row log2(n) times at most, and
@@ -34,6 +35,8 @@ from loomrec.sources import feeds
 from loomrec.sources.tables import read_table
 
 BATCH_FILES = 16
+# What the ``ratings`` table of a store holds.
+RATING_COLUMNS = ["seq", "file_name", "user_id", "item_id", "rating", "rated_at"]
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -46,11 +49,15 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def committed_log(spark: SparkSession, store: str) -> DataFrame | None:
-    """``file_name, first_seq, batch`` of every committed batch, or None before the first."""
+    """``file_name, first_seq, batch`` of every committed batch, or None before the first.
+
+    A repair has a single row without file.
+    """
     return _read_or_none(spark, f"{store}/loaded_files")
 
 
-def _write_batch(df: DataFrame, path: str, batch: int) -> None:
+def write_batch(df: DataFrame, path: str, batch: int) -> None:
+    """Write the folder of ``batch``, in place of what an interrupted attempt left there."""
     df.write.mode("overwrite").parquet(f"{path}/batch={batch}")
 
 
@@ -63,6 +70,22 @@ def committed(spark: SparkSession, store: str, table: str) -> DataFrame | None:
     return rows.join(log.select("batch").distinct(), "batch", "left_semi")
 
 
+def committed_quarantine(spark: SparkSession, store: str) -> DataFrame | None:
+    """The bad lines of committed batches that no repair has recovered."""
+    lines = committed(spark, store, "quarantine")
+    if lines is None:
+        return None
+    repairs = committed_log(spark, store).where(F.col("file_name").isNull())
+    since = repairs.agg(F.coalesce(F.max("batch"), F.lit(0))).first()[0]
+    return lines.where(F.col("batch") >= since).drop("batch")
+
+
+def commit_repair(spark: SparkSession, store: str, batch: int) -> None:
+    """Make the folders that a repair wrote as ``batch`` count."""
+    entry = spark.createDataFrame([(None, None)], "file_name string, first_seq bigint")
+    write_batch(entry.coalesce(1), f"{store}/loaded_files", batch)
+
+
 def last_batch(spark: SparkSession, store: str) -> int:
     """Number of the last committed batch, -1 when none."""
     log = committed_log(spark, store)
@@ -100,13 +123,13 @@ def run_batches(
         # A literal file list lets the Parquet scan skip row groups that hold other files.
         apply_batch(batch, lines.where(F.col("file_name").isin(names)))
         # The commit is a single file, so it is there whole or not at all.
-        _write_batch(files.select("file_name", "first_seq").coalesce(1), f"{store}/loaded_files", batch)
+        write_batch(files.select("file_name", "first_seq").coalesce(1), f"{store}/loaded_files", batch)
         done += 1
     return done
 
 
 def _quarantine(classified: DataFrame, store: str, batch: int) -> None:
-    _write_batch(feeds.quarantined(classified), f"{store}/quarantine", batch)
+    write_batch(feeds.quarantined(classified), f"{store}/quarantine", batch)
 
 
 def folders(stop: int, start: int = 0) -> list[int]:
@@ -134,16 +157,16 @@ def _write_changes(spark: SparkSession, fresh: DataFrame, path: str, batch: int)
     size = (batch + 1) & -(batch + 1)
     for earlier in folders(batch, batch + 1 - size):
         fresh = fresh.unionByName(spark.read.parquet(f"{path}/batch={earlier}"))
-    _write_batch(_merged(fresh), path, batch)
+    write_batch(_merged(fresh), path, batch)
 
 
 def ingest_rating_batches(spark: SparkSession, rating_lines: DataFrame, store: str, **kw) -> int:
     """Append each batch's valid ratings to ``ratings`` and its bad lines to ``quarantine``."""
 
     def apply(batch: int, lines: DataFrame) -> None:
-        classified = feeds.classify_rating_lines(lines)
-        valid = classified.where(F.col("reason").isNull()).select("seq", "user_id", "item_id", "rating", "rated_at")
-        _write_batch(valid, f"{store}/ratings", batch)
+        classified = feeds.parsed_once(feeds.classify_rating_lines(lines))
+        valid = classified.where(F.col("reason").isNull()).select(RATING_COLUMNS)
+        write_batch(valid, f"{store}/ratings", batch)
         _quarantine(classified, store, batch)
 
     return run_batches(spark, rating_lines, store, apply, **kw)
@@ -153,7 +176,7 @@ def merge_rating_batches(spark: SparkSession, rating_lines: DataFrame, store: st
     """Upsert each batch into ``current``, keyed by (user_id, item_id); greatest ``seq`` wins."""
 
     def apply(batch: int, lines: DataFrame) -> None:
-        classified = feeds.classify_rating_lines(lines)
+        classified = feeds.parsed_once(feeds.classify_rating_lines(lines))
         valid = classified.where(F.col("reason").isNull()).select("seq", "user_id", "item_id", "rating", "rated_at")
         _write_changes(spark, valid, f"{store}/current", batch)
         _quarantine(classified, store, batch)
@@ -166,7 +189,7 @@ def upsert_feature_batches(spark: SparkSession, feature_lines: DataFrame, store:
     classify = feeds.classify_item_feature_lines if id_col == "item_id" else feeds.classify_user_feature_lines
 
     def apply(batch: int, lines: DataFrame) -> None:
-        classified = classify(lines)
+        classified = feeds.parsed_once(classify(lines))
         valid = classified.where(F.col("reason").isNull()).select("seq", id_col, "features")
         _write_changes(spark, valid, f"{store}/current", batch)
         _quarantine(classified, store, batch)
@@ -178,7 +201,7 @@ def fold_item_sum_batches(spark: SparkSession, rating_lines: DataFrame, store: s
     """Add each batch's valid ratings to stored per-item ``rating_sum`` and ``n_rows``."""
 
     def apply(batch: int, lines: DataFrame) -> None:
-        classified = feeds.classify_rating_lines(lines)
+        classified = feeds.parsed_once(feeds.classify_rating_lines(lines))
         fresh = (
             classified.where(F.col("reason").isNull())
             .groupBy("item_id")

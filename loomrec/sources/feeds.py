@@ -22,6 +22,7 @@ from loomrec.functions.fields import (
     split_fields,
     strip_field,
 )
+from loomrec.session import materialize
 
 # Vector lengths of the two feature feeds.
 ITEM_DIMENSION = 32
@@ -135,9 +136,17 @@ def read_user_features(user_feature_lines: DataFrame, dimension: int = USER_DIME
     )
 
 
+def parsed_once(classified: DataFrame) -> DataFrame:
+    """``classified`` lines kept in the shared folder, for loads that write good and bad lines apart.
+
+    Without it each of the two writes would parse every line. Good lines are kept without their text.
+    """
+    return materialize(classified.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
+
+
 def quarantined(classified: DataFrame) -> DataFrame:
-    """The bad lines of a classified feed with their reason."""
-    keep = [c for c in ("seq", "file_name", "line_no", "line", "reason") if c in classified.columns]
+    """The bad lines of a classified feed with their reason and, for ratings, their time."""
+    keep = [c for c in ("seq", "file_name", "line_no", "line", "rated_at", "reason") if c in classified.columns]
     return classified.where(F.col("reason").isNotNull()).select(*keep)
 
 

@@ -6,6 +6,10 @@ under the session's shared checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from itertools import product
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +20,11 @@ from loomrec.session import materialize, run_dir
 from loomrec.sources.feeds import ITEM_DIMENSION, USER_DIMENSION
 from loomrec.sources.tables import read_table
 
+# Settings that a search tries: every rank with every regularisation strength.
+RANKS, REG_PARAMS = (5, 10, 20), (0.01, 0.1, 1.0)
+# Models that a search trains at the same time.
+PARALLEL_FITS = 3
+
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "score_requests")
@@ -172,3 +181,46 @@ def top_items_hit_rate_job(spark: SparkSession, data_dir: str, k: int = 10) -> D
     popular = evaluation.most_rated_hits(train, test, k)
     counts = [rows.agg(F.count(F.lit(1)).alias(name)) for rows, name in ((test, "users"), (als_hits, "als_hits"), (popular, "most_rated_hits"))]
     return counts[0].join(counts[1]).join(counts[2])
+
+
+def try_als_settings(train: DataFrame, test: DataFrame, settings: list[tuple[int, float]]) -> list[tuple[int, float, int, float | None]]:
+    """``(rank, reg_param, pairs, mse)`` of each setting: a model of ``train`` scores the ``test`` rows.
+
+    All models read the same ``train``, which should be stored. A few are trained at a time, so that the
+    cluster has work while one of them waits for its last tasks.
+    """
+
+    def attempt(setting: tuple[int, float]) -> tuple[int, float, int, float | None]:
+        rank, reg_param = setting
+        scored = als.train_als(train, rank=rank, reg_param=reg_param).transform(test)
+        error = F.avg(F.pow(F.col("rating") - F.col("prediction").cast("double"), 2))
+        return (rank, reg_param, *scored.agg(F.count(F.lit(1)), error).first())
+
+    with ThreadPool(PARALLEL_FITS) as pool:
+        return pool.map(inheritable_thread_target(train.sparkSession)(attempt), settings, chunksize=1)
+
+
+def select_als_parameters(rating_rows: DataFrame, model_path: str) -> DataFrame:
+    """Save a model of all ratings with the rank and regularisation that predict held-out ratings best.
+
+    Each user's latest pair is held out whole. One row for each setting tried: ``rank, reg_param, pairs,
+    mse, chosen``. Of equal errors the smaller rank, then the weaker regularisation is chosen; where no pair
+    can be tested, the usual setting. An earlier model at ``model_path`` is replaced.
+    """
+    train, test = evaluation.hold_out_known(rating_rows)
+    test = materialize(test)
+    settings = list(product(RANKS, REG_PARAMS))
+    if test.isEmpty():
+        tried, best = [(*s, 0, None) for s in settings], (als.RANK, als.REG_PARAM)
+    else:
+        tried = try_als_settings(train, test, settings)
+        best = min(tried, key=lambda t: (t[3], t[0], t[1]))[:2]
+    als.save_als_model(als.train_als(rating_rows, rank=best[0], reg_param=best[1]), model_path, overwrite=True)
+    rows = [(*t, t[:2] == best) for t in tried]
+    return rating_rows.sparkSession.createDataFrame(rows, "rank int, reg_param double, pairs bigint, mse double, chosen boolean")
+
+
+def select_als_parameters_job(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Try nine ALS settings on held-out ratings, then train on all ratings with the best and save that model."""
+    path = model_path or f"{run_dir(spark, 'select_als_parameters')}/model"
+    return select_als_parameters(materialize(ratings(spark, data_dir)), path)

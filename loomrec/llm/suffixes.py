@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomrec.llm.hashing import byte_values, mix, sliding_min, window_hashes
@@ -161,7 +161,9 @@ def repeated_bytes(docs: DataFrame, size: int = 100) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), batch.column("doc_id").take(pa.array(text))], ["anchor", "doc_id"])
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        # Documents without shared anchors are left out here, not by the join: so both joins with the
+        # texts are of one kind, and Spark shuffles the texts once for both.
+        for batch in chunks(b.filter(b.column("anchors").is_valid()) for b in batches):
             texts = batch.column("text").to_pylist()
             shared, frequent = (batch.column(c).flatten().to_numpy().view(np.uint64) for c in ("anchors", "frequent"))
             text, first, last, anchors = _places(texts, size)
@@ -185,8 +187,7 @@ def repeated_bytes(docs: DataFrame, size: int = 100) -> DataFrame:
         def searched() -> pa.RecordBatch:
             contexts, ids, starts = zip(*block)
             doc, start, end = _runs(*later_windows(list(contexts), np.array(ids), np.array(starts), size), size)
-            none = np.zeros(len(doc), dtype=np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in (none, none, doc, start, end, none == 0)], schema=_FOUND)
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in (doc, start, doc, start, end, start >= 0)], schema=_FOUND)
 
         block, group, volume, before = [], [], 0, (None, None, None, None)
         for batch in batches:
@@ -194,7 +195,7 @@ def repeated_bytes(docs: DataFrame, size: int = 100) -> DataFrame:
             for anchor, window, salt, doc_id, start, context in zip(*(c.to_pylist() for c in batch.columns)):
                 key = (anchor, window, salt, context)
                 if key == before:
-                    out.append((anchor, window, doc_id, start, start + (len(context) or size), True))
+                    out.append((doc_id, start, doc_id, start, start + (len(context) or size), True))
                     continue
                 if not context:
                     out.append((anchor, window, doc_id, start, start + size, False))
@@ -225,6 +226,7 @@ def repeated_bytes(docs: DataFrame, size: int = 100) -> DataFrame:
         .select("doc_id", F.lit(True).alias("copy"))
         .distinct()
     )
+    copies = materialize(copies)
     listed = (
         anchors.join(shared, "anchor")
         .groupBy("doc_id")
@@ -233,17 +235,16 @@ def repeated_bytes(docs: DataFrame, size: int = 100) -> DataFrame:
     )
     found = (
         rows.join(listed, "doc_id", "left")
-        .where("anchors is not null")
         .mapInArrow(spans, "anchor long, window long, salt int, doc_id long, start long, context binary")
         .repartition("anchor", "window", "salt")
         .sortWithinPartitions("anchor", "window", "salt", "context", "doc_id", "start")
         .mapInArrow(settle, "anchor long, window long, doc_id long, start long, end long, later boolean")
     )
-    found = materialize(found)
-    open_ends = found.where("not later")
-    first = open_ends.groupBy("anchor", "window").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    rest = open_ends.join(first, ["anchor", "window"]).where(F.struct("doc_id", "start") > F.col("first"))
-    gone = found.where("later").select("doc_id", "start", "end").union(rest.select("doc_id", "start", "end"))
+    # Windows of a frequent anchor come with one row for each salt; all but the first of these go too.
+    # Rows that are settled have keys of their own, so no group has more rows than there are salts.
+    place = F.struct("doc_id", "start")
+    first = F.min(place).over(Window.partitionBy("anchor", "window", "later"))
+    gone = found.withColumn("first", first).where(F.col("later") | (place > F.col("first")))
     gone = gone.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -170,7 +170,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         .sortWithinPartitions("cluster", "one", "two", "doc_id")
         .mapInArrow(compare, "a long, b long")
     )
-    joined = components(links)
+    # Components read their edges twice.
+    joined = components(materialize(links))
     classes = same.select("key_a", "key_b", F.col("least.doc_id").alias("id")).join(joined, "id", "left")
     classes = classes.select("key_a", "key_b", F.coalesce("component", "id").alias("component_id"))
     found = signed.select("doc_id", "n_shingles", "key_a", "key_b").join(classes, ["key_a", "key_b"], "left")

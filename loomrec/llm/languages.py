@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -10,22 +9,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from loomrec.llm.words import chunks, record_batch, text_rows
 
 #: Letter triples are hashed to so many counters.
 TRIPLES = 1 << 14
-#: Labelled documents that the counts are taken from, at most about; more change them little.
-TRAINING_ROWS = 50_000
+#: Labelled documents of each language that the counts are taken from, at most about; more change them little.
+TRAINING_ROWS = 15_000
 ITERATIONS = 12
-#: Languages that one text can mix.
-MOST = 3
 #: What another language in a text must gain, in units of ``log(words)``.
 PENALTY = 2.0
 UNDETERMINED = "und"
 
 _LETTERS = np.array([b if b >= 128 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256)], dtype=np.uint8)
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def letter_triples(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -53,13 +50,14 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, most_rows: int = TRAINING_ROWS) -> LanguageModel:
     """Count letter triples by ``lang`` over the rows that have one.
 
-    Of more than ``most_rows`` labelled rows about as many are used, chosen by a hash of the
-    ``doc_id``. The model is as large as the number of languages, whatever the corpus.
+    All rows of a rare language are used. Of a language with more than ``most_rows`` about as many are,
+    chosen by a hash of the ``doc_id``. The model is as large as the number of languages, whatever the corpus.
     """
     labelled = docs.where("lang is not null")
-    share = most_rows / max(1, labelled.count())
-    if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    # One row a language, as the model has.
+    share = labelled.groupBy(F.col("lang").alias("of")).agg((F.lit(most_rows) / F.count("*")).alias("share"))
+    place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
+    labelled = labelled.join(F.broadcast(share), (F.col("lang") == F.col("of")) & (place < F.col("share")), "left_semi")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -82,25 +80,32 @@ def fit_languages(docs: DataFrame, most_rows: int = TRAINING_ROWS) -> LanguageMo
     return LanguageModel(languages, np.log(counts / counts.sum(axis=0)).astype(np.float32))
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; numbers such as ½ and Ⅷ are not."""
+    return any(map(str.isalpha, text))
+
+
 def mixtures(texts: list[bytes], model: LanguageModel) -> np.ndarray:
     """The share of each language in the words of each text; zeros for a text without words.
 
-    Shares are fitted for the likeliest one, two and more languages; a set must raise the
-    likelihood by more than its penalty to be preferred to a smaller one.
+    Shares are fitted for the likeliest language, then with the next likeliest ones as long as each raises
+    the likelihood by more than its penalty.
     """
     triples, starts, ends, first = letter_triples(texts)
-    sums = np.zeros((len(triples) + 1, len(model.languages)))
-    np.cumsum(model.logs[triples], axis=0, out=sums[1:])
-    scores = sums[ends] - sums[starts]
+    scores = np.empty((len(starts), len(model.languages)))
+    for language in range(len(model.languages)):
+        sums = np.concatenate([[0], np.cumsum(model.logs[triples, language], dtype=np.float64)])
+        scores[:, language] = sums[ends] - sums[starts]
     some = np.flatnonzero(np.diff(first))
     out = np.zeros((len(texts), len(model.languages)))
     if not len(some) or not model.languages:
         return out
     scores -= scores.max(axis=1, keepdims=True)
-    likely, begins = np.exp(np.maximum(scores, -30)), first[some]
-    words = np.diff(np.append(begins, len(likely)))
+    likely = np.exp(np.maximum(scores, -30))
+    words = np.diff(np.append(first[some], len(likely)))
 
-    def fit(shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def fit(likely: np.ndarray, words: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        begins = np.cumsum(words) - words
         for _ in range(ITERATIONS):
             parts = likely * np.repeat(shares, words, axis=0)
             parts /= parts.sum(axis=1, keepdims=True)
@@ -108,19 +113,31 @@ def mixtures(texts: list[bytes], model: LanguageModel) -> np.ndarray:
         chance = (likely * np.repeat(shares, words, axis=0)).sum(axis=1)
         return shares, np.add.reduceat(np.log(np.maximum(chance, 1e-300)), begins)
 
-    start, _ = fit(np.full((len(some), len(model.languages)), 1 / len(model.languages)))
+    start, _ = fit(likely, words, np.full((len(some), len(model.languages)), 1 / len(model.languages)))
     rank = np.argsort(np.argsort(-start, axis=1, kind="stable"), axis=1)
-    best, chosen = np.full(len(some), -np.inf), start
-    for number in range(1, min(MOST, len(model.languages)) + 1):
+    best = np.full(len(some), -np.inf)
+    for number in range(1, len(model.languages) + 1):
         allowed = np.where(rank < number, np.maximum(start, 1e-6), 0)
-        shares, chance = fit(allowed / allowed.sum(axis=1, keepdims=True))
+        shares, chance = fit(likely, words, allowed / allowed.sum(axis=1, keepdims=True))
         chance -= PENALTY * (number - 1) * np.log(words + 1)
-        chosen = np.where((chance > best)[:, None], shares, chosen)
-        best = np.maximum(chance, best)
-    out[some] = chosen
+        better = chance > best
+        if not better.any():
+            break
+        # Only texts that gained by this language are tried with another.
+        likely = likely[np.repeat(better, words)]
+        some, words, start, rank, best = (values[better] for values in (some, words, start, rank, chance))
+        out[some] = shares[better]
     return out
 
 
+def named(texts: list[bytes], model: LanguageModel) -> Iterator[tuple[str, float, list[str], list[float]]]:
+    """Each text's main language and its share, then all its languages and shares, the largest first."""
+    for text, shares in zip(texts, mixtures(texts, model)):
+        found = np.argsort(-shares, kind="stable")[: np.count_nonzero(shares)] if has_letter(text.decode()) else []
+        names, values = [model.languages[i] for i in found], [float(shares[i]) for i in found]
+        yield (names[0], min(values[0], 1.0), names, values) if names else (UNDETERMINED, 0.0, [], [])
+
+
 _NAMED = pa.schema(
     [("doc_id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64())]
     + [("languages", pa.list_(pa.string())), ("shares", pa.list_(pa.float64()))]
@@ -138,12 +155,22 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            texts, out = batch.column("text").to_pylist(), []
-            for doc_id, text, shares in zip(batch.column("doc_id").to_pylist(), texts, mixtures(texts, model)):
-                found = np.argsort(-shares, kind="stable")[: np.count_nonzero(shares)] if _LETTER.search(text.decode()) else []
-                names = [model.languages[i] for i in found]
-                values = [float(shares[i]) for i in found]
-                out.append((doc_id, *((names[0], min(values[0], 1.0)) if names else (UNDETERMINED, 0.0)), names, values))
-            yield record_batch(out, _NAMED)
+            rows = named(batch.column("text").to_pylist(), model)
+            yield record_batch([(i, *row) for i, row in zip(batch.column("doc_id").to_pylist(), rows)], _NAMED)
 
     return text_rows(docs).mapInArrow(name, "doc_id long, lang_pred string, score double, languages array<string>, shares array<double>")
+
+
+def add_language(docs: DataFrame, model: LanguageModel, column: str) -> DataFrame:
+    """``docs`` with the main language of each text, as :func:`identify_languages` gives it, in a new ``column``.
+
+    No row is shuffled or matched by its id, so repeated rows stay as they are.
+    """
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
+            found = pa.array([row[0] for row in named(texts, model)], pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, column])
+
+    return docs.mapInArrow(name, StructType([*docs.schema.fields, StructField(column, StringType())]))

@@ -12,8 +12,8 @@ import numpy as np
 
 #: White space as the tokenizers' patterns know it.
 WHITE = r"\t-\r \x85\xa0  -     　"
-#: Latin letters; each is one character in every normal form.
-_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+#: Latin letters; each is one character in every normal form and in lower case. Without İ, which has two there.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
 _WORD = re.compile(rf" ?[{_LETTERS}]+")
 #: A word, a run of other characters, each with the space before it, or the white space left over.
 #: Both kinds of tokenizer split texts at these places at least, so pieces can be encoded one by one.

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.corpus import CLASHING, table, texts
 
@@ -32,6 +34,15 @@ def test_texts_with_four_fifths_in_common_count_as_similar(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [5, 11]
 
 
+def test_missing_languages_are_filled_in(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").where(F.length("text") > 500)
+    unnamed = docs.withColumn("lang", F.when(F.col("doc_id") % 3 != 0, F.col("lang")))
+    kept = corpus_pipeline.keep_known_languages(spark, unnamed.union(unnamed), "")
+    assert kept.columns == docs.columns and kept.count() == 2 * docs.count()
+    named = kept.distinct().where("doc_id % 3 = 0").join(docs.selectExpr("doc_id", "lang AS given"), "doc_id").where("given is not null").collect()
+    assert named and sum(r.lang == r.given for r in named) > 0.95 * len(named)
+
+
 def test_texts_without_known_languages_stay(spark):
     docs = table(spark, ["some words", "é", "日本", "12 + 34", " ", None]).selectExpr("*", "cast(null as string) as lang")
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")

@@ -23,7 +23,7 @@ def library_ids(name: str, rows: list[str | None]) -> list[list[int]]:
 
 def odd_texts() -> list[str]:
     rng = random.Random(3)
-    parts = ["a", "b", " ", "  ", "\n", "\t", "é", "é", "'s", "'", "23", "<|endoftext|>", "Σ", "\xa0", "\x1c", "\x85", "的", "🙂", "!", "it's"]
+    parts = ["a", "b", " ", "  ", "\n", "\t", "é", "é", "'s", "'", "23", "<|endoftext|>", "Σ", "\xa0", "\x1c", "\x85", "的", "🙂", "!", "it's", "İ", "ALİ", "ı", ", "]
     return ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(3000)] + [" " * 3000, "a" * 3000]
 
 

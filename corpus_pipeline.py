@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loomrec.llm.exact import exact_duplicates
 from loomrec.llm.jobs import WORD_TOKENIZER, documents
-from loomrec.llm.languages import UNDETERMINED, fit_languages, identify_languages
+from loomrec.llm.languages import UNDETERMINED, add_language, fit_languages
 from loomrec.llm.near import near_duplicates
 from loomrec.llm.packing import pack_documents
 from loomrec.llm.private import masked, private_spans
@@ -20,20 +20,19 @@ from loomrec.llm.tokens import tokenizer_file
 from loomrec.session import run_dir
 
 #: Column names that no table has.
-_SPANS, _UNKNOWN = "found private spans", "id of unknown language"
-#: Letters, and signs such as Roman numerals that the language model counts as letters too.
-_LETTER = r"[\p{L}\p{Nl}\p{No}]"
+_SPANS, _LANGUAGE = "found private spans", "language of the text"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without any letter, whose language nobody could tell, go.
+    """Documents without any letter go, as they have no language; a missing ``lang`` is filled in.
 
-    Where no document has a ``lang`` to learn from, no language can be told; texts with letters stay.
+    The languages are learned from the rows that have a ``lang``. Where none has, no language can be told:
+    texts with letters stay, without ``lang``.
     """
-    named = identify_languages(docs, fit_languages(docs))
-    unknown = named.where(F.col("lang_pred") == UNDETERMINED).select(F.col("doc_id").alias(_UNKNOWN))
-    wordless = ~F.coalesce(F.col("text").rlike(_LETTER), F.lit(False))
-    return docs.join(unknown, (F.col("doc_id") == F.col(f"`{_UNKNOWN}`")) & wordless, "left_anti")
+    found = add_language(docs, fit_languages(docs), _LANGUAGE)
+    language, wordy = F.nullif(F.col(f"`{_LANGUAGE}`"), F.lit(UNDETERMINED)), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    kept = found.where(language.isNotNull() | wordy)
+    return kept.select([F.coalesce("lang", language).alias(c) if c == "lang" else F.col(f"`{c}`") for c in docs.columns])
 
 
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -14,10 +14,10 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomrec.operators import aggregates, als, evaluation, neighborhood
+from loomrec.operators import aggregates, als, evaluation, fold_in, neighborhood
 from loomrec.plans.catalog import current_item_features, current_user_features, ratings
 from loomrec.session import materialize, run_dir
-from loomrec.sources.feeds import ITEM_DIMENSION, USER_DIMENSION
+from loomrec.sources.feeds import ITEM_DIMENSION, USER_DIMENSION, classify_rating_lines
 from loomrec.sources.tables import read_table
 
 # Settings that a search tries: every rank with every regularisation strength.
@@ -25,6 +25,9 @@ RANKS, REG_PARAMS = (5, 10, 20), (0.01, 0.1, 1.0)
 # Models that a search trains at the same time.
 PARALLEL_FITS = 3
 
+# When the last full training of the shop's model took place.
+LAST_TRAINING = "2026-06-01T00:00:00Z"
+
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "score_requests")
@@ -224,3 +227,26 @@ def select_als_parameters_job(spark: SparkSession, data_dir: str, model_path: st
     """Try nine ALS settings on held-out ratings, then train on all ratings with the best and save that model."""
     path = model_path or f"{run_dir(spark, 'select_als_parameters')}/model"
     return select_als_parameters(materialize(ratings(spark, data_dir)), path)
+
+
+def update_als_users_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, trained_at: str = LAST_TRAINING) -> DataFrame:
+    """Give users who rated since the last training up-to-date factors: ``user_id, n_ratings, new_user, features``.
+
+    The model of all rating files that had landed by ``trained_at`` is saved as ``trained``, the one with
+    the new user factors as ``updated``, both under ``out_dir``. ``new_user`` marks users whom the
+    first does not know.
+    """
+    out = out_dir or run_dir(spark, "update_als_users")
+    lines = classify_rating_lines(read_table(spark, data_dir, "rating_lines")).where(F.col("reason").isNull())
+    landed = read_table(spark, data_dir, "feed_files").where(F.col("landed_at") < F.lit(trained_at).cast("timestamp"))
+    known = landed.select("file_name", F.lit(True).alias("known")).distinct()
+    rows = lines.join(known, "file_name", "left").select("user_id", "item_id", "rating", F.coalesce("known", F.lit(False)).alias("known"))
+    rows = materialize(rows)
+    als.save_als_model(als.train_als(rows.where("known")), f"{out}/trained", overwrite=True)
+    model = als.load_als_model(f"{out}/trained")
+    updated, fitted = fold_in.update_users(model, rows, rows.where("not known"))
+    als.save_als_model(updated, f"{out}/updated", overwrite=True)
+    had_factors = model.userFactors.select(F.col("id").alias("user_id"), F.lit(False).alias("new_user"))
+    return fitted.join(had_factors, "user_id", "left").select(
+        "user_id", "n_ratings", F.coalesce("new_user", F.lit(True)).alias("new_user"), "features"
+    )

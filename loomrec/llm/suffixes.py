@@ -156,9 +156,15 @@ def repeated_bytes(docs: DataFrame, size: int = 100) -> DataFrame:
     rows = text_rows(docs)
 
     def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One row for each anchor of a chunk, so that an anchor in very many documents has few.
         for batch in chunks(batches):
             text, _, _, anchors = _places(batch.column("text").to_pylist(), size)
-            yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), batch.column("doc_id").take(pa.array(text))], ["anchor", "doc_id"])
+            order = np.argsort(anchors, kind="stable")
+            held = anchors[order]
+            new = np.flatnonzero(np.concatenate([[True], held[1:] != held[:-1]])) if len(held) else np.zeros(0, int)
+            ids = batch.column("doc_id").take(pa.array(text[order]))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(new, len(held)).astype(np.int32)), ids)
+            yield pa.RecordBatch.from_arrays([pa.array(held[new].view(np.int64)), lists], ["anchor", "doc_ids"])
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Documents without shared anchors are left out here, not by the join: so both joins with the
@@ -216,8 +222,9 @@ def repeated_bytes(docs: DataFrame, size: int = 100) -> DataFrame:
         if block:
             yield searched()
 
-    anchors = rows.mapInArrow(anchor_rows, "anchor long, doc_id long")
-    shared = anchors.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1")
+    # Counted and joined where they lie, so they are found and shuffled once.
+    anchors = rows.mapInArrow(anchor_rows, "anchor long, doc_ids array<long>").repartition("anchor")
+    shared = anchors.groupBy("anchor").agg(F.sum(F.size("doc_ids")).alias("places")).where("places > 1")
     copies = rows.groupBy(F.md5("text").alias("digest"), F.length("text").alias("n")).agg(F.min("doc_id").alias("first_id"))
     copies = (
         rows.select("doc_id", F.md5("text").alias("digest"), F.length("text").alias("n"))
@@ -229,6 +236,7 @@ def repeated_bytes(docs: DataFrame, size: int = 100) -> DataFrame:
     copies = materialize(copies)
     listed = (
         anchors.join(shared, "anchor")
+        .withColumn("doc_id", F.explode("doc_ids"))
         .groupBy("doc_id")
         .agg(F.collect_set("anchor").alias("anchors"), F.collect_set(F.when(F.col("places") > FREQUENT, F.col("anchor"))).alias("frequent"))
         .join(copies, "doc_id", "left_anti")

@@ -236,7 +236,8 @@ def repeated_bytes(docs: DataFrame, size: int = 100) -> DataFrame:
     copies = materialize(copies)
     listed = (
         anchors.join(shared, "anchor")
-        .withColumn("doc_id", F.explode("doc_ids"))
+        # A plain explode would filter this side alone, and the anchors would be shuffled twice.
+        .withColumn("doc_id", F.explode_outer("doc_ids"))
         .groupBy("doc_id")
         .agg(F.collect_set("anchor").alias("anchors"), F.collect_set(F.when(F.col("places") > FREQUENT, F.col("anchor"))).alias("frequent"))
         .join(copies, "doc_id", "left_anti")

@@ -152,12 +152,17 @@ def _merged(rows: DataFrame) -> DataFrame:
     return feeds.latest_by_key(rows, key, [c for c in rows.columns if c not in (*key, "seq")])
 
 
-def _write_changes(spark: SparkSession, fresh: DataFrame, path: str, batch: int) -> None:
-    """Write the changes of ``batch``, merged with those of the batches that its folder takes over."""
+def write_changes(
+    spark: SparkSession, fresh: DataFrame, path: str, batch: int, merge: Callable[[DataFrame], DataFrame] = _merged
+) -> None:
+    """Write the changes of ``batch``, merged with those of the batches that its folder takes over.
+
+    ``merge`` brings rows of several batches together; the order and grouping of batches must not matter.
+    """
     size = (batch + 1) & -(batch + 1)
     for earlier in folders(batch, batch + 1 - size):
         fresh = fresh.unionByName(spark.read.parquet(f"{path}/batch={earlier}"))
-    write_batch(_merged(fresh), path, batch)
+    write_batch(merge(fresh), path, batch)
 
 
 def ingest_rating_batches(spark: SparkSession, rating_lines: DataFrame, store: str, **kw) -> int:
@@ -178,7 +183,7 @@ def merge_rating_batches(spark: SparkSession, rating_lines: DataFrame, store: st
     def apply(batch: int, lines: DataFrame) -> None:
         classified = feeds.parsed_once(feeds.classify_rating_lines(lines))
         valid = classified.where(F.col("reason").isNull()).select("seq", "user_id", "item_id", "rating", "rated_at")
-        _write_changes(spark, valid, f"{store}/current", batch)
+        write_changes(spark, valid, f"{store}/current", batch)
         _quarantine(classified, store, batch)
 
     return run_batches(spark, rating_lines, store, apply, **kw)
@@ -191,7 +196,7 @@ def upsert_feature_batches(spark: SparkSession, feature_lines: DataFrame, store:
     def apply(batch: int, lines: DataFrame) -> None:
         classified = feeds.parsed_once(classify(lines))
         valid = classified.where(F.col("reason").isNull()).select("seq", id_col, "features")
-        _write_changes(spark, valid, f"{store}/current", batch)
+        write_changes(spark, valid, f"{store}/current", batch)
         _quarantine(classified, store, batch)
 
     return run_batches(spark, feature_lines, store, apply, **kw)
@@ -207,19 +212,21 @@ def fold_item_sum_batches(spark: SparkSession, rating_lines: DataFrame, store: s
             .groupBy("item_id")
             .agg(F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("n_rows"))
         )
-        _write_changes(spark, fresh, f"{store}/sums", batch)
+        write_changes(spark, fresh, f"{store}/sums", batch)
         _quarantine(classified, store, batch)
 
     return run_batches(spark, rating_lines, store, apply, **kw)
 
 
-def current_snapshot(spark: SparkSession, store: str, table: str) -> DataFrame | None:
+def current_snapshot(
+    spark: SparkSession, store: str, table: str, merge: Callable[[DataFrame], DataFrame] = _merged
+) -> DataFrame | None:
     """The table as of the last committed batch."""
     paths = [f"{store}/{table}/batch={batch}" for batch in folders(last_batch(spark, store) + 1)]
-    return _merged(spark.read.parquet(*paths)) if paths else None
+    return merge(spark.read.parquet(*paths)) if paths else None
 
 
-def _stop_resume_rerun(run: Callable[..., int], store: str, batch_files: int) -> None:
+def stop_resume_rerun(run: Callable[..., int], store: str, batch_files: int) -> None:
     """Run two batches, stop, resume to the end, then rerun with nothing new."""
     run(store=store, batch_files=batch_files, max_batches=2)
     run(store=store, batch_files=batch_files)
@@ -232,7 +239,7 @@ def incremental_rating_ingest_job(
     """Load the ratings feed batch by batch (stopping once and resuming); return the final ratings table."""
     store = store or run_dir(spark, "incremental_rating_ingest")
     lines = read_table(spark, data_dir, "rating_lines")
-    _stop_resume_rerun(lambda **kw: ingest_rating_batches(spark, lines, **kw), store, batch_files)
+    stop_resume_rerun(lambda **kw: ingest_rating_batches(spark, lines, **kw), store, batch_files)
     return committed(spark, store, "ratings").select("seq", "user_id", "item_id", "rating", "rated_at")
 
 
@@ -242,14 +249,14 @@ def merge_latest_ratings_job(
     """Keep the current-ratings table up to date batch by batch; return it after all files."""
     store = store or run_dir(spark, "merge_latest_ratings")
     lines = read_table(spark, data_dir, "rating_lines")
-    _stop_resume_rerun(lambda **kw: merge_rating_batches(spark, lines, **kw), store, batch_files)
+    stop_resume_rerun(lambda **kw: merge_rating_batches(spark, lines, **kw), store, batch_files)
     return current_snapshot(spark, store, "current").select("user_id", "item_id", "rating", "rated_at", "seq")
 
 
 def _upsert_features_job(spark, data_dir, store, batch_files, table, id_col) -> DataFrame:
     store = store or run_dir(spark, f"upsert_{table}")
     lines = read_table(spark, data_dir, table)
-    _stop_resume_rerun(lambda **kw: upsert_feature_batches(spark, lines, id_col=id_col, **kw), store, batch_files)
+    stop_resume_rerun(lambda **kw: upsert_feature_batches(spark, lines, id_col=id_col, **kw), store, batch_files)
     return current_snapshot(spark, store, "current").select(id_col, "features", "seq")
 
 
@@ -273,7 +280,7 @@ def incremental_item_mean_job(
     """Fold rating batches into stored per-item sums; return ``item_id, mean_rating, n_rows``."""
     store = store or run_dir(spark, "incremental_item_mean")
     lines = read_table(spark, data_dir, "rating_lines")
-    _stop_resume_rerun(lambda **kw: fold_item_sum_batches(spark, lines, **kw), store, batch_files)
+    stop_resume_rerun(lambda **kw: fold_item_sum_batches(spark, lines, **kw), store, batch_files)
     sums = current_snapshot(spark, store, "sums")
     return sums.select(
         "item_id", (F.col("rating_sum") / F.col("n_rows")).alias("mean_rating"), F.col("n_rows").cast("bigint")

@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomrec.llm.components import components
 from loomrec.llm.hashing import mix
 from loomrec.llm.words import chunks, shingles, text_rows
+from loomrec.operators.components import components
 from loomrec.session import materialize
 
 #: Hash functions whose minima are taken, and the share of pairs just similar enough that may be missed.

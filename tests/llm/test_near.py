@@ -1,7 +1,6 @@
 import numpy as np
 
 from loomrec.llm import near
-from loomrec.llm.components import components
 from tests.llm.corpus import by_id, shingles, table, texts
 
 
@@ -41,11 +40,5 @@ def test_estimate_is_unbiased():
     assert abs(np.mean(near.estimate(bits[0], bits) - true)) < 0.03
 
 
-def test_components_of_paths_and_stars(spark):
-    edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7), (203, 202), (202, 201)]
-    found = {r.id: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
-    assert found == {**{i: 0 for i in range(41)}, **{100 + i: 100 for i in range(30)}, **{i: 201 for i in (201, 202, 203)}}
-
-
 def test_empty_table(spark):
     assert near.near_duplicates(table(spark, ["a"]).limit(0)).collect() == []

@@ -39,7 +39,8 @@ BATCH_FILES = 16
 RATING_COLUMNS = ["seq", "file_name", "user_id", "item_id", "rating", "rated_at"]
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None while nothing has been written there."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
@@ -53,7 +54,7 @@ def committed_log(spark: SparkSession, store: str) -> DataFrame | None:
 
     A repair has a single row without file.
     """
-    return _read_or_none(spark, f"{store}/loaded_files")
+    return read_or_none(spark, f"{store}/loaded_files")
 
 
 def write_batch(df: DataFrame, path: str, batch: int) -> None:
@@ -64,7 +65,7 @@ def write_batch(df: DataFrame, path: str, batch: int) -> None:
 def committed(spark: SparkSession, store: str, table: str) -> DataFrame | None:
     """Rows of ``table`` written by committed batches only."""
     log = committed_log(spark, store)
-    rows = _read_or_none(spark, f"{store}/{table}")
+    rows = read_or_none(spark, f"{store}/{table}")
     if log is None or rows is None:
         return None
     return rows.join(log.select("batch").distinct(), "batch", "left_semi")

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomrec.llm.hashing import mix
@@ -21,8 +21,10 @@ HASHES, MISSED = 280, 1e-6
 BITS = 2
 #: Standard errors by which an estimate may fall short before a pair is dropped unseen.
 ERRORS = 5
-#: Documents of a cluster that are compared in one task with as many others.
+#: Documents of a block; a task compares one or two blocks of a cluster.
 BLOCK = 1500
+#: Documents of a large cluster, about, that are compared with all its others at once.
+SCOUTS = 64
 
 _FACTORS = (mix(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (mix(np.arange(HASHES + 1, 2 * HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
@@ -62,15 +64,15 @@ def estimate(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (1 - differ / HASHES - 2.0**-BITS) / (1 - 2.0**-BITS)
 
 
-def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def linked_pairs(sets: list[np.ndarray], percent: int, labels: list[int]) -> list[tuple[int, int]]:
     """Pairs of ``sets`` that join all sets connected by a similarity of ``percent`` or more.
 
     Signatures rule out most pairs. The others are compared in full, the likeliest first, unless
-    earlier pairs already connect the two.
+    earlier pairs already connect the two. Sets with equal ``labels`` are connected from the start.
     """
     bits = signatures(minima(np.concatenate(sets), np.cumsum([0, *map(len, sets)])))
     sizes = np.array([len(s) for s in sets])
-    group = np.arange(len(sets))
+    group = np.array(labels)
     limit = percent / 100
     chance = 2.0**-BITS
     match = limit + (1 - limit) * chance
@@ -79,7 +81,7 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     for i in range(1, len(sets)):
         close = estimate(bits[i], bits[:i])
         fits = np.minimum(sizes[:i], sizes[i]) * 100 >= percent * np.maximum(sizes[:i], sizes[i])
-        likely = np.flatnonzero((close >= limit - margin) & fits)
+        likely = np.flatnonzero((close >= limit - margin) & fits & (group[:i] != group[i]))
         for j in likely[np.argsort(-close[likely], kind="stable")].tolist():
             if group[i] != group[j]:
                 shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
@@ -89,6 +91,47 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return found
 
 
+def _blocks(rows: Column) -> Column:
+    return F.ceil(rows / BLOCK).cast("int")
+
+
+def _first_tasks(clusters: DataFrame) -> DataFrame:
+    """Deals each cluster (``component, id``) into blocks; the scouts of a cluster join all its blocks."""
+    sizes = clusters.groupBy("component").agg(_blocks(F.count("*")).alias("blocks"))
+    scout = F.pmod(F.xxhash64("id", F.lit(1)), F.col("blocks").cast("long") * BLOCK) < SCOUTS
+    own = F.array(F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    block = F.when(scout, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own)
+    dealt = clusters.join(sizes, "component").withColumn("one", F.explode(block))
+    return dealt.select(F.col("id").alias("doc_id"), F.col("component").alias("cluster"), "one", F.col("one").alias("two"), F.col("id").alias("label"))
+
+
+def _open_tasks(clusters: DataFrame, large: DataFrame, joined: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Deals what the first tasks left open in the ``large`` clusters, those of several blocks.
+
+    ``joined`` holds the groups found so far (``id, component``). Only documents that share a bucket with
+    another group (``nodes``: ``doc_id, band``) can have links to find. The largest group of a cluster
+    is compared with the cluster's other documents, not with itself.
+    """
+    groups = joined.select("id", F.col("component").alias("label"))
+    members = clusters.join(large, "component", "left_semi").join(groups, "id", "left")
+    members = members.select(F.col("id").alias("doc_id"), F.col("component").alias("cluster"), F.coalesce("label", "id").alias("label"))
+    placed = nodes.join(members, "doc_id")
+    mixed = placed.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("last")).where("least < last")
+    left = materialize(members.join(placed.join(mixed, "band", "left_semi").select("doc_id").distinct(), "doc_id", "left_semi"))
+
+    counts = left.groupBy("cluster", "label").agg(F.count("*").alias("n"))
+    sizes = counts.groupBy("cluster").agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("n"))
+    sizes = sizes.select("cluster", F.col("main.label").alias("main"), _blocks(F.col("n") - F.col("main.n")).alias("rest"), _blocks(F.col("main.n")).alias("mains"))
+    in_main = F.col("label") == F.col("main")
+    place = F.xxhash64("doc_id")
+    own = F.when(in_main, F.col("rest") + F.pmod(place, F.col("mains"))).otherwise(F.pmod(place, F.col("rest"))).cast("int")
+    # The blocks of the largest group come last and meet only those before them.
+    met = F.when(in_main, F.col("rest")).otherwise(F.col("rest") + F.col("mains")) - 1
+    dealt = left.join(sizes, "cluster").withColumn("own", own)
+    dealt = dealt.withColumn("other", F.explode(F.array_remove(F.sequence(F.lit(0), met), F.col("own"))))
+    return dealt.select("doc_id", "cluster", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "label")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """One row per document with the group of near-duplicates that it belongs to.
 
@@ -101,8 +144,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     fall into one group. An empty table gives no rows; other columns are not read.
 
     Equal sets are one node from the start. MinHash bands gather nodes into clusters, over a star
-    in each bucket, not all its pairs. Only documents in a cluster are compared; a large cluster is
-    dealt into blocks, and each task compares two of them.
+    in each bucket, not all its pairs. Only documents in a cluster are compared. A large cluster is
+    dealt into blocks, each compared within and with a few documents of the whole cluster. That joins
+    most near copies; after it, only documents of different groups are compared across blocks.
     """
     rows = text_rows(docs)
     n_bands, n_rows = banding(percent)
@@ -128,22 +172,23 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "key_a", "key_b", "bands"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, ids, sets = None, [], []
+        group, ids, sets, labels = None, [], [], []
 
         def links() -> pa.RecordBatch:
-            pairs = np.array(linked_pairs(sets, percent), dtype=np.int64).reshape(-1, 2)
+            pairs = np.array(linked_pairs(sets, percent, labels), dtype=np.int64).reshape(-1, 2)
             found = np.array(ids, dtype=np.int64)[pairs]
             return pa.RecordBatch.from_arrays([pa.array(found[:, 0].copy()), pa.array(found[:, 1].copy())], ["a", "b"])
 
         for batch in chunks(batches):
             hashes, first = shingles(batch.column("text").to_pylist())
             keys = zip(*(batch.column(c).to_pylist() for c in ("cluster", "one", "two")))
-            for i, (key, doc_id) in enumerate(zip(keys, batch.column("doc_id").to_pylist())):
+            for i, (key, doc_id, label) in enumerate(zip(keys, *(batch.column(c).to_pylist() for c in ("doc_id", "label")))):
                 if key != group and sets:
                     yield links()
-                    ids, sets = [], []
+                    ids, sets, labels = [], [], []
                 group = key
                 ids.append(doc_id)
+                labels.append(label)
                 sets.append(hashes[first[i] : first[i + 1]].copy())
         if sets:
             yield links()
@@ -155,25 +200,19 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     star = nodes.join(buckets, "band").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
     clusters = components(star)
 
-    blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own")))
-    dealt = (
-        clusters.join(blocks, "component")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(others))
-        .select(F.col("id").alias("doc_id"), F.col("component").alias("cluster"), F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
-    )
-    links = (
-        rows.join(dealt, "doc_id")
-        .repartition("cluster", "one", "two")
-        .sortWithinPartitions("cluster", "one", "two", "doc_id")
-        .mapInArrow(compare, "a long, b long")
-    )
-    # Components read their edges twice.
-    joined = components(materialize(links))
+    def search(tasks: DataFrame) -> DataFrame:
+        dealt = rows.join(tasks, "doc_id").repartition("cluster", "one", "two")
+        # Components read their edges twice.
+        return materialize(dealt.sortWithinPartitions("cluster", "one", "two", "doc_id").mapInArrow(compare, "a long, b long"))
+
+    joined = components(search(_first_tasks(clusters)))
+    large = clusters.groupBy("component").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK)
+    if not large.isEmpty():
+        links = search(_open_tasks(clusters, large, joined, nodes))
+        if not links.isEmpty():
+            joined = components(joined.select("id", "component").toDF("a", "b").union(links))
     classes = same.select("key_a", "key_b", F.col("least.doc_id").alias("id")).join(joined, "id", "left")
     classes = classes.select("key_a", "key_b", F.coalesce("component", "id").alias("component_id"))
-    found = signed.select("doc_id", "n_shingles", "key_a", "key_b").join(classes, ["key_a", "key_b"], "left")
+    labelled = signed.select("doc_id", "n_shingles", "key_a", "key_b").join(classes, ["key_a", "key_b"], "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
+    return labelled.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))

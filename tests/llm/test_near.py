@@ -1,4 +1,5 @@
 import numpy as np
+from pyspark.sql import functions as F
 
 from loomrec.llm import near
 from tests.llm.corpus import by_id, shingles, table, texts
@@ -16,14 +17,28 @@ def expected(rows, percent=85):
 
 
 def test_components_of_confirmed_links(spark, monkeypatch):
-    for block in (1500, 5):
+    for block, scouts in ((1500, 64), (5, 1)):
         monkeypatch.setattr(near, "BLOCK", block)
+        monkeypatch.setattr(near, "SCOUTS", scouts)
         rows = texts(block)
         found = by_id(near.near_duplicates(table(spark, rows)))
         assert {k: (r["n_shingles"], r["component_id"]) for k, r in found.items()} == expected(rows)
         assert all(r["kept"] == (k == r["component_id"]) for k, r in found.items())
 
 
+def test_large_groups_are_not_compared_block_by_block(spark):
+    for size in (20_000, 200_000):
+        clusters = spark.range(size).select("id", F.lit(0).cast("long").alias("component"))
+        assert near._first_tasks(clusters).count() < 1.1 * size
+        # All but ten documents form one group; each of the ten shares a bucket with some of it.
+        joined = clusters.where("id >= 10")
+        nodes = spark.range(size).select(F.col("id").alias("doc_id"), (F.col("id") % 1000).alias("band"))
+        large = clusters.select("component").distinct()
+        left = near._open_tasks(clusters, large, joined.withColumn("component", F.lit(10).cast("long")), nodes)
+        alone, others = left.where("doc_id < 10").count(), left.where("doc_id >= 10").count()
+        assert others == size // 100 - 10 and alone == 10 * -(-others // near.BLOCK)
+
+
 def test_bands_find_pairs_at_the_limit():
     assert near.banding(85) == (36, 7)
     for percent in (5, 30, 50, 80, 85, 95, 100):

@@ -25,6 +25,8 @@ ERRORS = 5
 BLOCK = 1500
 #: Documents of a large cluster, about, that are compared with all its others at once.
 SCOUTS = 64
+#: Dealt rows (40 bytes each) up to which the search for open links sends them to all tasks and leaves the texts in place.
+SENT = 250_000
 
 _FACTORS = (mix(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (mix(np.arange(HASHES + 1, 2 * HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
@@ -105,17 +107,17 @@ def _first_tasks(clusters: DataFrame) -> DataFrame:
     return dealt.select(F.col("id").alias("doc_id"), F.col("component").alias("cluster"), "one", F.col("one").alias("two"), F.col("id").alias("label"))
 
 
-def _open_tasks(clusters: DataFrame, large: DataFrame, joined: DataFrame, nodes: DataFrame) -> DataFrame:
+def _open_tasks(clusters: DataFrame, large: DataFrame, joined: DataFrame, signed: DataFrame) -> DataFrame:
     """Deals what the first tasks left open in the ``large`` clusters, those of several blocks.
 
     ``joined`` holds the groups found so far (``id, component``). Only documents that share a bucket with
-    another group (``nodes``: ``doc_id, band``) can have links to find. The largest group of a cluster
+    another group (``signed``: ``doc_id, bands``) can have links to find. The largest group of a cluster
     is compared with the cluster's other documents, not with itself.
     """
     groups = joined.select("id", F.col("component").alias("label"))
     members = clusters.join(large, "component", "left_semi").join(groups, "id", "left")
     members = members.select(F.col("id").alias("doc_id"), F.col("component").alias("cluster"), F.coalesce("label", "id").alias("label"))
-    placed = nodes.join(members, "doc_id")
+    placed = signed.select("doc_id", "bands").join(members, "doc_id").select("doc_id", "label", F.explode("bands").alias("band"))
     mixed = placed.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("last")).where("least < last")
     left = materialize(members.join(placed.join(mixed, "band", "left_semi").select("doc_id").distinct(), "doc_id", "left_semi"))
 
@@ -208,7 +210,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     joined = components(search(_first_tasks(clusters)))
     large = clusters.groupBy("component").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK)
     if not large.isEmpty():
-        links = search(_open_tasks(clusters, large, joined, nodes))
+        tasks = materialize(_open_tasks(clusters, large, joined, signed))
+        links = search(F.broadcast(tasks) if tasks.count() <= SENT else tasks)
         if not links.isEmpty():
             joined = components(joined.select("id", "component").toDF("a", "b").union(links))
     classes = same.select("key_a", "key_b", F.col("least.doc_id").alias("id")).join(joined, "id", "left")

@@ -17,8 +17,9 @@ def expected(rows, percent=85):
 
 
 def test_components_of_confirmed_links(spark, monkeypatch):
-    for block, scouts in ((1500, 64), (5, 1)):
+    for block, scouts, sent in ((1500, 64, 0), (5, 1, 10**6), (4, 1, 0)):
         monkeypatch.setattr(near, "BLOCK", block)
+        monkeypatch.setattr(near, "SENT", sent)
         monkeypatch.setattr(near, "SCOUTS", scouts)
         rows = texts(block)
         found = by_id(near.near_duplicates(table(spark, rows)))
@@ -32,9 +33,9 @@ def test_large_groups_are_not_compared_block_by_block(spark):
         assert near._first_tasks(clusters).count() < 1.1 * size
         # All but ten documents form one group; each of the ten shares a bucket with some of it.
         joined = clusters.where("id >= 10")
-        nodes = spark.range(size).select(F.col("id").alias("doc_id"), (F.col("id") % 1000).alias("band"))
+        signed = spark.range(size).select(F.col("id").alias("doc_id"), F.array(F.col("id") % 1000).alias("bands"))
         large = clusters.select("component").distinct()
-        left = near._open_tasks(clusters, large, joined.withColumn("component", F.lit(10).cast("long")), nodes)
+        left = near._open_tasks(clusters, large, joined.withColumn("component", F.lit(10).cast("long")), signed)
         alone, others = left.where("doc_id < 10").count(), left.where("doc_id >= 10").count()
         assert others == size // 100 - 10 and alone == 10 * -(-others // near.BLOCK)
 

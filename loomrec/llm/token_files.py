@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +20,19 @@ SAMPLE = 256
 SHARD_TEXT = 1 << 20
 
 
+@dataclass
 class EliasFano:
     """A non-decreasing list of numbers in about ``2 + log2(greatest / count)`` bits each.
 
     The low bits of each number are packed side by side. The high parts are coded in unary: number
-    i sets bit ``high + i``. Samples of the set bits' places find any of them after a short scan.
+    i sets bit ``high + i``. Stored samples of the set bits' places find any of them after a short scan.
     """
 
-    def __init__(self, count: int, shift: int, low: bytes, high: bytes):
-        self.count, self.shift, self.low, self.high = count, shift, low, high
-        bits = np.unpackbits(np.frombuffer(high, dtype=np.uint8), bitorder="little")
-        self._sample = np.flatnonzero(bits)[::SAMPLE].astype(np.uint32)
+    count: int
+    shift: int
+    low: bytes
+    high: bytes
+    samples: bytes
 
     @classmethod
     def of(cls, values: np.ndarray) -> EliasFano:
@@ -37,41 +40,35 @@ class EliasFano:
         count = len(values)
         shift = max(0, int(values[-1]).bit_length() - count.bit_length()) if count else 0
         low = values[:, None] >> np.arange(shift, dtype=np.uint64) & np.uint64(1)
-        high = np.zeros(int(values[-1] >> np.uint64(shift)) + count if count else 0, dtype=np.uint8)
-        high[(values >> np.uint64(shift)).astype(np.int64) + np.arange(count)] = 1
+        places = (values >> np.uint64(shift)).astype(np.int64) + np.arange(count)
+        high = np.zeros(int(places[-1]) + 1 if count else 0, dtype=np.uint8)
+        high[places] = 1
         pack = lambda bits: np.packbits(bits.astype(np.uint8).ravel(), bitorder="little").tobytes()
-        return cls(count, shift, pack(low), pack(high))
-
-    def _with_low(self, index: np.ndarray, high: np.ndarray) -> np.ndarray:
-        at = index[:, None] * self.shift + np.arange(self.shift)
-        bits = np.frombuffer(self.low, dtype=np.uint8)[at >> 3] >> (at & 7).astype(np.uint8) & 1
-        low = (bits.astype(np.uint64) << np.arange(self.shift, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
-        return ((high.astype(np.uint64) << np.uint64(self.shift)) | low).astype(np.int64)
+        return cls(count, shift, pack(low), pack(high), places[::SAMPLE].astype("<i8").tobytes())
 
     def __getitem__(self, i: int) -> int:
-        """Number i, read from the bits between two samples."""
+        """Number i, read from its low bits and the high bits between two samples."""
         if not 0 <= i < self.count:
             raise IndexError(i)
-        start = int(self._sample[i // SAMPLE])
-        stop = int(self._sample[i // SAMPLE + 1]) + 1 if i // SAMPLE + 1 < len(self._sample) else len(self.high) * 8
+        near = np.frombuffer(self.samples, dtype="<i8")[i // SAMPLE : i // SAMPLE + 2].tolist()
+        start, stop = near[0], near[1] if len(near) == 2 else len(self.high) * 8
         part = np.frombuffer(self.high[start >> 3 : (stop + 7) >> 3], dtype=np.uint8)
         ones = np.flatnonzero(np.unpackbits(part, bitorder="little")[start & 7 :])
-        place = start + int(ones[i % SAMPLE])
-        return int(self._with_low(np.array([i]), np.array([place - i]))[0])
-
-    def all(self) -> np.ndarray:
-        ones = np.flatnonzero(np.unpackbits(np.frombuffer(self.high, dtype=np.uint8), bitorder="little"))
-        return self._with_low(np.arange(self.count), ones - np.arange(self.count))
+        high = start + int(ones[i % SAMPLE]) - i
+        bit = i * self.shift
+        low = int.from_bytes(self.low[bit >> 3 : (bit + self.shift + 7) >> 3], "little") >> (bit & 7)
+        return high << self.shift | low & (1 << self.shift) - 1
 
 
 _SHARD = pa.schema(
     [("part", pa.int32()), ("shard", pa.int32()), ("start", pa.int64()), ("n_docs", pa.int64()), ("n_ids", pa.int64())]
     + [("id_bytes", pa.int32()), ("ids", pa.binary()), ("doc_ids", pa.binary())]
-    + [("shift", pa.int32()), ("low", pa.binary()), ("high", pa.binary())]
+    + [("first_doc", pa.int64()), ("last_doc", pa.int64())]
+    + [("shift", pa.int32()), ("low", pa.binary()), ("high", pa.binary()), ("samples", pa.binary())]
 )
 _SHARD_DDL = (
     "part int, shard int, start long, n_docs long, n_ids long, id_bytes int, ids binary, doc_ids binary, "
-    "shift int, low binary, high binary"
+    "first_doc long, last_doc long, shift int, low binary, high binary, samples binary"
 )
 
 
@@ -80,10 +77,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     Parquet carries the shards: a row holds the little-endian ids of neighbouring documents (two
     bytes each where the vocabulary allows it), their ``doc_id`` values and the Elias-Fano coded
-    ends of the documents in the id array. ``part`` and ``shard`` order the rows, ``start`` counts
+    ends of the documents in the id array, with samples for its select structure. ``part`` and ``shard`` order the rows, ``start`` counts
     the ids before a shard in its part.
 
-    Null counts as empty: such a document has the end id alone. An empty table writes no shard.
+    Null counts as empty: such a document has the end id alone. Repeated rows are written as often as
+    they occur; other columns are not read. An empty table writes no shard.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
@@ -98,9 +96,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             ends = np.cumsum(lengths)
             ids = np.insert(ids, ends, end_id).astype("<u4" if wide else "<u2")
             bounds = EliasFano.of(ends + np.arange(1, len(ends) + 1))
-            doc_ids = batch.column("doc_id").to_numpy().astype("<i8").tobytes()
-            index = (bounds.shift, bounds.low, bounds.high)
-            yield record_batch([(part, shard, start, len(ends), len(ids), ids.itemsize, ids.tobytes(), doc_ids, *index)], _SHARD)
+            docs = batch.column("doc_id").to_numpy().astype("<i8")
+            index = (int(docs[0]), int(docs[-1]), bounds.shift, bounds.low, bounds.high, bounds.samples)
+            yield record_batch([(part, shard, start, len(ends), len(ids), ids.itemsize, ids.tobytes(), docs.tobytes(), *index)], _SHARD)
             shard, start = shard + 1, start + len(ids)
 
     rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(encode, _SHARD_DDL).write.option(
@@ -111,6 +109,29 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 _ENTRIES = pa.schema([("part", pa.int32()), ("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64())])
 
 
+def _bounds(row: dict) -> EliasFano:
+    return EliasFano(row["n_docs"], row["shift"], row["low"], row["high"], row["samples"])
+
+
+def read_document_ids(spark: SparkSession, path: str, doc_id: int) -> DataFrame:
+    """The ids of one document of the files at ``path``, end id included: ``doc_id, ids``.
+
+    Only shards whose range holds the document are read, and only its own bounds are decoded. A repeated
+    document gives a row for each copy, an unknown one none.
+    """
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                bounds, ids = _bounds(row), np.frombuffer(row["ids"], dtype=f"<u{row['id_bytes']}")
+                for i in np.flatnonzero(np.frombuffer(row["doc_ids"], dtype="<i8") == doc_id).tolist():
+                    found = ids[bounds[i - 1] if i else 0 : bounds[i]].tolist()
+                    yield record_batch([(doc_id, found)], pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int64()))]))
+
+    shards = spark.read.schema(_SHARD_DDL).parquet(path)
+    return shards.where(F.lit(doc_id).between(F.col("first_doc"), F.col("last_doc"))).mapInArrow(pick, "doc_id long, ids array<long>")
+
+
 def read_token_index(spark: SparkSession, path: str) -> DataFrame:
     """One row per document of the files at ``path``: where its ids lie and their checksum.
 
@@ -122,7 +143,8 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 ids = np.frombuffer(row["ids"], dtype=f"<u{row['id_bytes']}").astype("<u4")
-                ends = EliasFano(row["n_docs"], row["shift"], row["low"], row["high"]).all()
+                bounds = _bounds(row)
+                ends = np.array([bounds[i] for i in range(bounds.count)], dtype=np.int64)
                 starts = np.concatenate([[0], ends[:-1]])
                 sums = [zlib.crc32(ids[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
                 doc_ids = np.frombuffer(row["doc_ids"], dtype="<i8")

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from loomrec.llm import bpe, packing, token_files
 from loomrec.llm.packing import pack, pack_documents
-from loomrec.llm.token_files import EliasFano, read_token_index, write_token_files
+from loomrec.llm.token_files import EliasFano, read_document_ids, read_token_index, write_token_files
 from loomrec.llm.tokens import Encoder, tokenizer_file
 from tests.llm.corpus import by_id, table, texts
 
@@ -63,8 +63,8 @@ def test_elias_fano_returns_every_number():
     for size, top in ((0, 1), (1, 1), (1, 10**12), (3000, 10), (3000, 10**9)):
         values = np.sort(rng.integers(0, top, size))
         coded = EliasFano.of(values)
-        assert coded.all().tolist() == values.tolist() == [coded[i] for i in range(size)]
-    assert len(coded.low) + len(coded.high) < 3000 * 3.2
+        assert values.tolist() == [coded[i] for i in range(size)]
+    assert len(coded.low) + len(coded.high) + len(coded.samples) < 3000 * 3.2
 
 
 def test_token_files_round_trip(spark, tmp_path, monkeypatch):
@@ -76,10 +76,22 @@ def test_token_files_round_trip(spark, tmp_path, monkeypatch):
         crc = zlib.crc32(np.array([*ids, 0], dtype="<u4").tobytes())
         assert found[3 * i + 5] == {"doc_id": 3 * i + 5, "start": start, "n_tokens": len(ids) + 1, "ids_crc32": crc}
         start += len(ids) + 1
+        if i % 40 == 0:
+            single = read_document_ids(spark, str(tmp_path / "ids"), 3 * i + 5).collect()
+            assert [r.ids for r in single] == [[*ids, 0]]
+    assert read_document_ids(spark, str(tmp_path / "ids"), 6).collect() == []
     write_token_files(table(spark, rows).limit(0), str(tmp_path / "none"), tokenizer_file(FILES[0]))
     assert read_token_index(spark, str(tmp_path / "none")).collect() == []
 
 
+def test_repeated_rows_are_written_each_time(spark, tmp_path):
+    docs = table(spark, ["a b", "c", None])
+    write_token_files(docs.union(docs), str(tmp_path / "ids"), tokenizer_file(FILES[0]))
+    found = sorted((r.start, r.doc_id) for r in read_token_index(spark, str(tmp_path / "ids")).collect())
+    assert [doc_id for _, doc_id in found] == [5, 5, 8, 8, 11, 11]
+    assert len(read_document_ids(spark, str(tmp_path / "ids"), 8).collect()) == 2
+
+
 def test_packing_keeps_every_token(spark):
     rows, room = texts(), 256
     pieces = pack_documents(table(spark, rows), tokenizer_file(FILES[1]), room).collect()

@@ -33,6 +33,7 @@ class EliasFano:
     low: bytes
     high: bytes
     samples: bytes
+    _section: tuple[int, list[int]] = (-1, [])
 
     @classmethod
     def of(cls, values: np.ndarray) -> EliasFano:
@@ -46,15 +47,21 @@ class EliasFano:
         pack = lambda bits: np.packbits(bits.astype(np.uint8).ravel(), bitorder="little").tobytes()
         return cls(count, shift, pack(low), pack(high), places[::SAMPLE].astype("<i8").tobytes())
 
+    def _places(self, sample: int) -> list[int]:
+        """Places of the set bits from one sample to the next; the last section asked for is kept."""
+        if self._section[0] != sample:
+            near = np.frombuffer(self.samples, dtype="<i8")[sample : sample + 2].tolist()
+            start, stop = near[0], near[1] if len(near) == 2 else len(self.high) * 8
+            part = np.frombuffer(self.high[start >> 3 : (stop + 7) >> 3], dtype=np.uint8)
+            ones = np.flatnonzero(np.unpackbits(part, bitorder="little")[start & 7 :])
+            self._section = sample, (start + ones).tolist()
+        return self._section[1]
+
     def __getitem__(self, i: int) -> int:
         """Number i, read from its low bits and the high bits between two samples."""
         if not 0 <= i < self.count:
             raise IndexError(i)
-        near = np.frombuffer(self.samples, dtype="<i8")[i // SAMPLE : i // SAMPLE + 2].tolist()
-        start, stop = near[0], near[1] if len(near) == 2 else len(self.high) * 8
-        part = np.frombuffer(self.high[start >> 3 : (stop + 7) >> 3], dtype=np.uint8)
-        ones = np.flatnonzero(np.unpackbits(part, bitorder="little")[start & 7 :])
-        high = start + int(ones[i % SAMPLE]) - i
+        high = self._places(i // SAMPLE)[i % SAMPLE] - i
         bit = i * self.shift
         low = int.from_bytes(self.low[bit >> 3 : (bit + self.shift + 7) >> 3], "little") >> (bit & 7)
         return high << self.shift | low & (1 << self.shift) - 1

@@ -136,3 +136,12 @@ def test_approximate_neighbours_recall_over_many_cells(spark, monkeypatch):
     assert len(found) == 40_000
     best = [set(row) for row in exact.tolist()]
     assert sum(r.b in best[r.a] for r in found) / 40_000 >= 0.9
+
+
+def test_vectors_are_not_copied_for_each_pair_of_blocks(spark, capsys):
+    """However many blocks there are, no join brings them together pair by pair and no window merges what each pair found."""
+    df, _ = _vectors(spark)
+    similarity.top_k_neighbors(df, "item_id", 5, k=3, block_rows=8).explain()
+    similarity.pairs_above_threshold(df, "item_id", 5, 0.9, block_rows=8).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("MapInArrow") == 2 and "Join" not in plans and "Window" not in plans

@@ -34,6 +34,7 @@ from loomrec.session import materialize, run_dir
 from loomrec.sources import feeds
 from loomrec.sources.tables import read_table
 
+# Files of a batch while no more than twice as many are pending.
 BATCH_FILES = 16
 # What the ``ratings`` table of a store holds.
 RATING_COLUMNS = ["seq", "file_name", "user_id", "item_id", "rating", "rated_at"]
@@ -106,23 +107,25 @@ def run_batches(
 ) -> int:
     """Apply ``apply_batch(batch, lines_of_batch)`` to pending files in delivery order.
 
-    Stops when no file is pending or after ``max_batches`` batches. Returns the batches run.
+    A batch takes ``batch_files`` files, or half of the pending ones where that is more: every batch passes
+    over the feed, so a backlog of n files must not take n / ``batch_files`` of them. Stops when no file is
+    pending or after ``max_batches`` batches. Returns the batches run.
     """
     # One row per delivered file, computed once per run rather than once per batch.
-    order = materialize(lines.groupBy("file_name").agg(F.min("seq").alias("first_seq")))
+    order = materialize(lines.groupBy("file_name").agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")))
     done = 0
     while max_batches is None or done < max_batches:
         log = committed_log(spark, store)
         pending = order if log is None else order.join(log.select("file_name"), "file_name", "left_anti")
-        # The batch is the batch_files pending files that arrived first; only their names, a
-        # list bounded by batch_files, reach the Spark driver.
-        names = [r.file_name for r in pending.orderBy("first_seq", "file_name").limit(batch_files).collect()]
-        if not names:
+        size = max(batch_files, pending.count() // 2)
+        files = materialize(pending.orderBy("first_seq", "file_name").limit(size))
+        first, last = files.agg(F.min("first_seq"), F.max("last_seq")).first()
+        if first is None:
             break
         batch = last_batch(spark, store) + 1
-        files = pending.where(F.col("file_name").isin(names))
-        # A literal file list lets the Parquet scan skip row groups that hold other files.
-        apply_batch(batch, lines.where(F.col("file_name").isin(names)))
+        # Literal bounds let the Parquet scan skip row groups that hold only earlier or later lines.
+        near = lines.where(F.col("seq").between(first, last))
+        apply_batch(batch, near.join(files.select("file_name"), "file_name", "left_semi").select(lines.columns))
         # The commit is a single file, so it is there whole or not at all.
         write_batch(files.select("file_name", "first_seq").coalesce(1), f"{store}/loaded_files", batch)
         done += 1

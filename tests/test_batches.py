@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loomrec.operators import aggregates
 from loomrec.operators.generate import generate_ratings, number_rows
-from loomrec.plans import incremental
+from loomrec.plans import activity, incremental
 from loomrec.sources import feeds
 from loomrec.sources.text import read_rating_text, write_ratings
 
@@ -141,6 +141,19 @@ def test_item_sums_fold_each_file_once(spark, tmp_path):
     assert got == want
 
 
+BACKLOG_LOADS = [activity.fold_visit_batches]
+
+
+@pytest.mark.parametrize("load", BACKLOG_LOADS)
+def test_a_backlog_takes_few_batches(spark, tmp_path, load):
+    """Forty made-up files of one line, loaded with a stop after the first batch."""
+    lines = spark.range(40).selectExpr("id AS seq", "concat('f', id, '.csv') AS file_name", "1 AS line_no", "concat(id, ',1,3') AS line", "timestamp'2026-03-01' AS rated_at")
+    assert load(spark, lines, str(tmp_path), batch_files=4, max_batches=1) == 1
+    assert load(spark, lines, str(tmp_path), batch_files=4) == 4
+    log = incremental.committed_log(spark, str(tmp_path))
+    assert [r.n for r in log.groupBy("batch").agg(F.count("*").alias("n")).orderBy("batch").collect()] == [20, 10, 5, 4, 1]
+
+
 def test_feature_text_feeds_keep_line_order(spark, tmp_path):
     from loomrec.operators.aggregates import current_features
     from loomrec.sources.text import read_feed_lines, read_item_features_text, read_ratings_text_feed, read_user_features_text

@@ -23,15 +23,17 @@ def fitted_users(ratings: DataFrame, item_factors: DataFrame, rank: int, reg_par
     ``features`` is the x with the least ``sum((rating - x·y)²) + reg_param * n_ratings * |x|²`` over the
     user's ratings of such items, y being the item's ``features`` in ``item_factors`` (with ``id``).
 
-    Repeated pairs are summed up first. What is left of a user, however active, is added up by all tasks;
-    only the ``rank * (rank + 3) / 2`` sums of each user come together.
+    Repeated pairs are summed up first, so a user has one row for each item at most. These rows meet before
+    they are added up: most users rated far fewer items than they have sums, ``rank * (rank + 3) / 2``, and
+    every task would send its own sums of them.
     """
     pairs = ratings.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
-    items = item_factors.select(F.col("id").alias("item_id"), F.col("features").cast("array<double>").alias("y"))
+    items = item_factors.select(F.col("id").alias("item_id"), "features")
+    met = pairs.join(items, "item_id").repartition("user_id").withColumn("y", F.col("features").cast("array<double>"))
     y, places = F.col("y"), [(i, j) for i in range(rank) for j in range(i, rank)]
     squares = [F.sum(F.col("n") * y[i] * y[j]).alias(f"s{i}_{j}") for i, j in places]
     products = [F.sum(F.col("total") * y[i]).alias(f"p{i}") for i in range(rank)]
-    sums = pairs.join(items, "item_id").groupBy("user_id").agg(F.sum("n").alias("n_ratings"), *squares, *products)
+    sums = met.groupBy("user_id").agg(F.sum("n").alias("n_ratings"), *squares, *products)
     rows, columns = np.array(places).T
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from loomrec.operators import als
-from loomrec.operators.fold_in import update_users
+from loomrec.operators.fold_in import fitted_users, update_users
 from loomrec.plans import models
 from loomrec.sources.feeds import VALID_RATINGS_SQL
 from tests.compare import duck
@@ -46,6 +46,14 @@ def test_only_users_who_rated_change(spark, tmp_path):
     assert scores and all(r.prediction == pytest.approx(after["user", r.user_id] @ after["item", r.item_id], rel=1e-4) for r in scores)
 
 
+def test_ratings_of_a_user_meet_before_they_are_summed(spark, capsys):
+    items = spark.createDataFrame([(10, [1.0, 0.0])], "id int, features array<float>")
+    fitted_users(ratings_frame(spark), items, rank=2).explain()
+    plan = capsys.readouterr().out
+    # The plan is printed from its last step to its first.
+    assert 0 < plan.index("partial_sum") < plan.index("Exchange")
+
+
 RATED_SINCE_SQL = """
 WITH r AS (SELECT v.*, coalesce(f.landed_at < TIMESTAMP '2026-06-01', false) AS old FROM ({valid}) v
            JOIN rating_lines l USING (seq) LEFT JOIN feed_files f ON f.file_name = l.file_name)

@@ -141,7 +141,10 @@ def test_item_sums_fold_each_file_once(spark, tmp_path):
     assert got == want
 
 
-BACKLOG_LOADS = [activity.fold_visit_batches]
+BACKLOG_LOADS = [
+    activity.fold_visit_batches,
+    incremental.merge_rating_batches,
+]
 
 
 @pytest.mark.parametrize("load", BACKLOG_LOADS)

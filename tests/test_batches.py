@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loomrec.operators import aggregates
 from loomrec.operators.generate import generate_ratings, number_rows
-from loomrec.plans import activity, incremental
+from loomrec.plans import activity, incremental, redelivery
 from loomrec.sources import feeds
 from loomrec.sources.text import read_rating_text, write_ratings
 
@@ -144,6 +144,7 @@ def test_item_sums_fold_each_file_once(spark, tmp_path):
 BACKLOG_LOADS = [
     activity.fold_visit_batches,
     incremental.merge_rating_batches,
+    redelivery.load_deliveries,
 ]
 
 

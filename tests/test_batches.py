@@ -145,6 +145,7 @@ BACKLOG_LOADS = [
     activity.fold_visit_batches,
     incremental.merge_rating_batches,
     redelivery.load_deliveries,
+    incremental.fold_item_sum_batches,
 ]
 
 

@@ -146,6 +146,7 @@ BACKLOG_LOADS = [
     incremental.merge_rating_batches,
     redelivery.load_deliveries,
     incremental.fold_item_sum_batches,
+    incremental.ingest_rating_batches,
 ]
 
 

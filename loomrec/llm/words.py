@@ -18,7 +18,7 @@ SPACES = b" \t\n\x0b\x0c\r"
 _IS_SPACE = np.isin(np.arange(256), list(SPACES))
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 #: Texts are handled together up to this many bytes, which bounds the memory of a task.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 
 def text_rows(docs: DataFrame, **more: Column) -> DataFrame:

@@ -108,9 +108,21 @@ def fold_daily_raters(spark: SparkSession, rating_lines: DataFrame, store: str,
 
 
 def weekly_raters(days: DataFrame) -> DataFrame:
-    """Ratings and about how many users gave them, for each item and the seven days up to each day."""
-    weeks = days.withColumn("day", F.explode(F.sequence("day", F.date_add("day", 6))))
-    return merged_days(weeks).withColumn("raters", F.hll_sketch_estimate("raters"))
+    """Ratings and about how many users gave them, for each item and the seven days up to each day.
+
+    ``days`` has one summary for each item and day. Most weeks hold a single day with ratings, so each day
+    meets those of the week before it, and its summary is not sent to all seven weeks that it belongs to.
+    """
+    by_day = Window.partitionBy("item_id").orderBy(F.unix_date("day"))
+    week = F.collect_list(F.struct("day", "ratings", "raters")).over(by_day.rangeBetween(-6, 0))
+    # The weeks from a day on, up to the next day with ratings.
+    until = F.least(F.date_add("day", 6), F.date_sub(F.lead("day").over(by_day), 1))
+    weeks = days.select("item_id", "day", week.alias("week"), until.alias("until"))
+    weeks = weeks.select("item_id", F.explode(F.sequence("day", "until")).alias("day"), "week")
+    weeks = weeks.withColumn("week", F.filter("week", lambda d: d["day"] >= F.date_sub("day", 6)))
+    ratings = F.aggregate("week", F.lit(0).cast("bigint"), lambda n, d: n + d["ratings"])
+    raters = F.aggregate(F.slice("week", 2, 6), F.col("week")[0]["raters"], lambda known, d: F.hll_union(known, d["raters"]))
+    return weeks.select("item_id", "day", ratings.alias("ratings"), F.hll_sketch_estimate(raters).alias("raters"))
 
 
 def item_weekly_raters_job(

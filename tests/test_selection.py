@@ -33,6 +33,16 @@ def test_error_is_that_of_a_model_of_the_training_rows(spark, small_dir):
     assert row == (5, 0.1, len(errors), pytest.approx(np.mean(errors), rel=1e-4))
 
 
+def test_models_trained_at_the_same_time_share_the_cluster(spark, small_dir, monkeypatch):
+    fitted, transform = [], als.ALS.fit
+    monkeypatch.setattr(als.ALS, "fit", lambda self, rows: fitted.append(self) or transform(self, rows))
+    train, test = evaluation.hold_out_known(catalog.ratings(spark, small_dir))
+    models.try_als_settings(train, test, [(2, 0.1), (2, 1.0), (3, 0.1)])
+    cores = spark.sparkContext.defaultParallelism
+    for side in ("getNumUserBlocks", "getNumItemBlocks"):
+        assert sum(getattr(f, side)() for f in fitted) < cores + len(fitted)
+
+
 def test_usual_setting_is_chosen_where_nothing_can_be_tested(spark, tmp_path):
     ratings = ratings_frame(spark).where("user_id = 1")
     assert len([r for r in RATINGS if r[1] == 1]) == 1

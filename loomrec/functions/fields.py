@@ -17,8 +17,8 @@ FIELD_PAD = " \t\r\n"
 # digits), optional exponent. The whole field must match; \z is the true end of the text.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-# Largest id: the 32-bit signed int maximum, as digits.
-INT_MAX_DIGITS = "2147483647"
+# One or more ASCII digits and nothing else.
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 ASCII_DIGITS = "0123456789"
 
@@ -48,12 +48,7 @@ def once(c: Column) -> Column:
 
 def is_id_text(c: Column) -> Column:
     """True when ``c`` is a non-empty ASCII digit string worth at most 2147483647."""
-    significant = F.ltrim(c, F.lit("0"))
-    digits_only = (F.length(c) > 0) & (F.length(F.translate(c, ASCII_DIGITS, "")) == 0)
-    fits = (F.length(significant) < 10) | (
-        (F.length(significant) == 10) & (significant <= F.lit(INT_MAX_DIGITS))
-    )
-    return F.coalesce(digits_only & fits, F.lit(False))
+    return F.coalesce(c.rlike(DIGITS_PATTERN) & id_value(c).isNotNull(), F.lit(False))
 
 
 def id_value(c: Column) -> Column:

@@ -45,20 +45,24 @@ def classify_rating_lines(lines: DataFrame) -> DataFrame:
     number with no range check. Further fields are ignored.
     """
     # Only the first three fields count; a limit of four leaves long trailing fields unsplit.
-    with_fields = lines.select(*lines.columns, once(split_fields(F.col("line"), 4)).alias("_fields"))
-    f = F.col("_fields")
-    user_t, item_t, rating_t = F.get(f, 0), F.get(f, 1), F.get(f, 2)
+    split = lines.select(*lines.columns, once(F.split("line", ",", 4)).alias("_split"))
+    # Each field is stripped by itself: a function over an array would run outside generated code.
+    texts = [strip_field(F.get("_split", F.lit(place))).alias(name) for place, name in enumerate(("user", "item", "rating"))]
+    with_fields = split.select(*lines.columns, F.size("_split").alias("_size"), once(F.struct(*texts)).alias("_fields"))
+    user_t, item_t, rating_t = (F.col(f"_fields.{name}") for name in ("user", "item", "rating"))
     reason = (
         F.when(strip_field(F.col("line")) == "", "blank")
-        .when(F.size(f) < 3, "too_few_fields")
+        .when(F.col("_size") < 3, "too_few_fields")
         .when(~is_id_text(user_t), "bad_user_id")
         .when(~is_id_text(item_t), "bad_item_id")
         .when(~is_finite_number(rating_t), "bad_rating")
     )
-    valid = reason.isNull()
-    return with_fields.select(
+    # Readers filter by the reason, which would otherwise be found once more for the filter.
+    judged = with_fields.select("*", once(reason).alias("reason"))
+    valid = F.col("reason").isNull()
+    return judged.select(
         *[c for c in lines.columns],
-        reason.alias("reason"),
+        "reason",
         F.when(valid, id_value(user_t)).alias("user_id"),
         F.when(valid, id_value(item_t)).alias("item_id"),
         F.when(valid, number_value(rating_t)).alias("rating"),

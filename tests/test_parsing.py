@@ -57,6 +57,14 @@ def test_rating_lines(spark):
             assert r.user_id is None and r.rating is None
 
 
+def test_rating_lines_are_judged_once(spark):
+    """A filter by the reason does not check every line again, and no check runs outside generated code."""
+    rows = feeds.read_ratings(_lines(spark, ["2,20,4"]).withColumn("rated_at", F.lit(None).cast("timestamp")))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("bad_rating") == 1
+    assert "lambda" not in plan
+
+
 USER_CASES = [
     ("3,4,000003.jpg", (3, [3.0, 4.0]), None),
     ("3, 4 ,84.png", (84, [3.0, 4.0]), None),
